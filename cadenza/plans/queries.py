@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cadenza.operators import calendar, checks, dimensions, facts, reports, scd2
 from cadenza.plans.model import build_dimensions, build_model, judge_all_plays
 from cadenza.schemas import CALENDAR_DAYS, CALENDAR_START, DEFAULT_HORIZON, conform
+from cadenza.session import scratch_dir
 from cadenza.sources.raw import read_sources
+from cadenza.sources.warehouse import Warehouse
 
 REPORT_DATE = dt.date(2024, 6, 12)
 REPORT_K = 10
@@ -81,6 +83,14 @@ def build_fact_streams(spark: SparkSession, source_root: str) -> DataFrame:
     return conform(facts.fact_rows(judged), "fact_streams")
 
 
+def rejected_plays(spark: SparkSession, source_root: str) -> DataFrame:
+    """Write the quarantine of plays that cannot load and return it as stored."""
+    _, _, judged = _judged(spark, source_root)
+    store = Warehouse(spark, scratch_dir(spark, "quarantine"))
+    store.commit(replace={"rejected_plays": facts.rejected_rows(judged)}, tag="quarantine")
+    return store.read("rejected_plays")
+
+
 def play_reconciliation(spark: SparkSession, source_root: str) -> DataFrame:
     _, _, judged = _judged(spark, source_root)
     return facts.reconcile(judged)
