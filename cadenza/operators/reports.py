@@ -38,7 +38,7 @@ def week_days(dim_date: DataFrame, as_of: dt.date | None) -> DataFrame:
     return dim_date.where((F.col("week") == iso_week(day)) & (F.col("year") == F.year(day))).select("date_sk")
 
 
-def _seconds_by_artist_region(
+def seconds_by_artist_region(
     facts: DataFrame,
     dim_track: DataFrame,
     dim_artist: DataFrame,
@@ -87,7 +87,7 @@ def top_artists_by_hours(
     to, that is where the listener lived when playing.
     """
     week = facts.join(F.broadcast(week_days(dim_date, as_of)), "date_sk", "left_semi")
-    sums = _seconds_by_artist_region(week, dim_track, dim_artist, dim_user, current_only=current_only)
+    sums = seconds_by_artist_region(week, dim_track, dim_artist, dim_user, current_only=current_only)
     return (
         rank_top_k(sums, ["region"], k)
         .select("artist_name", "region", seconds_to_hours("seconds").alias("total_hours"), "ranking")
@@ -106,7 +106,7 @@ def top_artists_weekly_history(
     """The weekly report for every (year, ISO week) pair of the calendar, as one table."""
     periods = F.broadcast(dim_date.select("date_sk", "year", "week"))
     dated = facts.join(periods, "date_sk")
-    sums = _seconds_by_artist_region(
+    sums = seconds_by_artist_region(
         dated, dim_track, dim_artist, dim_user, current_only=True, period_cols=("year", "week")
     )
     return (

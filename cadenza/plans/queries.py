@@ -15,17 +15,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cadenza.operators import calendar, checks, dimensions, facts, reports, scd2
+from cadenza.plans import incremental, refresh
 from cadenza.plans.model import build_dimensions, build_model, judge_all_plays
 from cadenza.schemas import CALENDAR_DAYS, CALENDAR_START, DEFAULT_HORIZON, conform
 from cadenza.session import scratch_dir
 from cadenza.sources.raw import read_sources
 from cadenza.sources.warehouse import Warehouse
+from cadenza.streaming import feeds
+from cadenza.streaming import plays as stream_plays
+from cadenza.streaming import region_changes as stream_changes
 
 REPORT_DATE = dt.date(2024, 6, 12)
 REPORT_K = 10
 SNAPSHOT_DATE = dt.date(2024, 6, 12)
 # An early horizon that cuts through many versions, to inspect loadable windows.
 WINDOW_HORIZON = dt.date(2023, 6, 30)
+# Incremental scenarios: the warehouse as loaded up to a cut-off, then the rest of the feed.
+CHANGES_CUTOFF = dt.datetime(2025, 1, 1)
+PLAYS_CUTOFF = dt.datetime(2025, 7, 1)
 
 
 # -- dimensions --------------------------------------------------------------
@@ -159,3 +166,89 @@ def top_artists_weekly_history(spark: SparkSession, source_root: str) -> DataFra
     return reports.top_artists_weekly_history(
         m.fact_streams, m.dim_date, m.dim_track, m.dim_artist, m.dim_user, REPORT_K
     )
+
+
+# -- stored warehouse --------------------------------------------------------
+
+def refresh_warehouse(spark: SparkSession, source_root: str) -> DataFrame:
+    """Full checked rebuild into a new warehouse folder; returns the load summary."""
+    src = read_sources(spark, source_root)
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    return refresh.refresh_warehouse(spark, src, warehouse)
+
+
+def _merged_changes_warehouse(spark: SparkSession, source_root: str) -> Warehouse:
+    """Warehouse loaded with changes recorded before the cut-off, then merged with the rest."""
+    src = read_sources(spark, source_root)
+    recorded = F.col("recorded_at")
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    refresh.refresh_warehouse(spark, src.replace(region_changes=src.region_changes.where(recorded < CHANGES_CUTOFF)), warehouse)
+    incremental.merge_region_changes(
+        warehouse, src.region_changes.where(recorded >= CHANGES_CUTOFF), tag="changes-after-cutoff"
+    )
+    return warehouse
+
+
+def apply_region_changes(spark: SparkSession, source_root: str) -> DataFrame:
+    return _merged_changes_warehouse(spark, source_root).read("dim_user")
+
+
+def repoint_facts_after_changes(spark: SparkSession, source_root: str) -> DataFrame:
+    return _merged_changes_warehouse(spark, source_root).read("fact_streams")
+
+
+def load_new_plays(spark: SparkSession, source_root: str) -> DataFrame:
+    """Warehouse loaded with plays ingested before the cut-off, then the later plays appended."""
+    src = read_sources(spark, source_root)
+    ingested = F.col("ingested_at")
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    refresh.refresh_warehouse(spark, src.replace(plays=src.plays.where(ingested < PLAYS_CUTOFF)), warehouse)
+    incremental.load_plays(warehouse, src.plays.where(ingested >= PLAYS_CUTOFF), tag="plays-after-cutoff")
+    return warehouse.read("fact_streams")
+
+
+# -- streaming ---------------------------------------------------------------
+
+def _feed_location(source_root: str, name: str) -> str:
+    # A glob that names exactly one table file; a production feed is a folder.
+    return f"{source_root.rstrip('/')}/{{{name}}}.parquet"
+
+
+def _streamed_plays_warehouse(spark: SparkSession, source_root: str, report_as_of: dt.date | None) -> Warehouse:
+    src = read_sources(spark, source_root)
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    refresh.initialize_dimensions(spark, src, warehouse)
+    query = stream_plays.start_plays_to_facts(
+        feeds.feed(spark, _feed_location(source_root, "plays"), "plays"),
+        warehouse,
+        scratch_dir(spark, "plays-stream"),
+        report_as_of=report_as_of,
+        report_k=REPORT_K,
+    )
+    query.awaitTermination()
+    return warehouse
+
+
+def stream_plays_to_facts(spark: SparkSession, source_root: str) -> DataFrame:
+    """Load the plays feed as a stream into a warehouse holding only dimensions; return the facts."""
+    return _streamed_plays_warehouse(spark, source_root, None).read("fact_streams")
+
+
+def stream_weekly_top_artists(spark: SparkSession, source_root: str) -> DataFrame:
+    """Stream the plays feed while keeping the report of the week of REPORT_DATE current."""
+    warehouse = _streamed_plays_warehouse(spark, source_root, REPORT_DATE)
+    return warehouse.read("weekly_top_artists").orderBy("region", "ranking", "artist_name")
+
+
+def stream_region_changes(spark: SparkSession, source_root: str) -> DataFrame:
+    """Merge the region-change feed, as a stream, into the first-load user dimension."""
+    src = read_sources(spark, source_root)
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    warehouse.commit(replace={"dim_user": scd2.initial_versions(src.listeners)}, tag="first-load")
+    query = stream_changes.start_region_changes_merge(
+        feeds.feed(spark, _feed_location(source_root, "region_changes"), "region_changes"),
+        warehouse,
+        scratch_dir(spark, "changes-stream"),
+    )
+    query.awaitTermination()
+    return warehouse.read("dim_user")

@@ -26,10 +26,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cadenza.operators import checks
 from cadenza.plans.model import Model, build_model
-from cadenza.schemas import DEFAULT_HORIZON, DIM_USER_REQUIRED, WAREHOUSE_KEYS
+from cadenza.schemas import DEFAULT_HORIZON, DIM_USER_REQUIRED, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
 from cadenza.sources.raw import Sources, read_sources
 from cadenza.sources.warehouse import Warehouse
 
+EMPTY_AT_START = ["fact_streams", "rejected_plays", "play_ledger"]
 REFRESHED = ["dim_date", "dim_artist", "dim_track", "dim_user", "fact_streams", "rejected_plays"]
 
 
@@ -91,6 +92,21 @@ def refresh_warehouse(
     return load_summary(warehouse)
 
 
+def initialize_dimensions(
+    spark: SparkSession, sources: Sources, warehouse: Warehouse, *, horizon: dt.date = DEFAULT_HORIZON
+) -> int:
+    """Store checked dimensions with empty fact, quarantine and ledger tables (for feed-driven loads)."""
+    model = build_model(spark, sources, horizon=horizon)
+    try:
+        dims = {name: df for name, df in model_tables(model).items() if name.startswith("dim_")}
+        keys = checks.all_key_violations({name: (df, WAREHOUSE_KEYS[name]) for name, df in dims.items()})
+        enforce(keys, checks.not_null_violations(model.dim_user, DIM_USER_REQUIRED))
+        empty = {name: spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]) for name in EMPTY_AT_START}
+        return warehouse.commit(replace={**dims, **empty}, tag="dimensions")
+    finally:
+        model.release()
+
+
 def load_summary(warehouse: Warehouse) -> DataFrame:
     """Rows per refreshed table plus ``dim_user_changes``, from the committed state."""
     state = warehouse.state()

@@ -142,6 +142,18 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
         ("after_horizon", T.BooleanType(), True),
         ("no_version", T.BooleanType(), True),
     ),
+    # Sums of listened seconds of one report week, kept by the streaming report.
+    "weekly_artist_seconds": _struct(
+        ("artist_name", T.StringType(), True),
+        ("region", T.StringType(), True),
+        ("seconds", T.LongType(), True),
+    ),
+    "weekly_top_artists": _struct(
+        ("artist_name", T.StringType(), True),
+        ("region", T.StringType(), True),
+        ("total_hours", T.DoubleType(), True),
+        ("ranking", T.LongType(), True),
+    ),
     # Every play id the loader has judged, with the fact it became (if any);
     # incremental and streaming loads consult it so a play is judged once.
     "play_ledger": _struct(
