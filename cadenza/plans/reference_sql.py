@@ -28,14 +28,14 @@ dim_track AS (
 )"""
 
 # Region changes judged against the listener's signup and region (horizon 2025-12-31).
-CHANGES_CTE = """
+_CHANGES_TEMPLATE = """
 keyed_listeners AS (
   SELECT *, CAST(row_number() OVER (ORDER BY user_no) AS INTEGER) AS user_sk FROM listeners
 ),
 change_base AS (
   SELECT c.change_seq, c.user_no, c.change_date, c.region,
          l.signup_date, l.region AS home_region, l.user_no IS NOT NULL AS known
-  FROM region_changes c LEFT JOIN listeners l ON c.user_no = l.user_no
+  FROM {changes} c LEFT JOIN listeners l ON c.user_no = l.user_no
 ),
 change_early AS (
   SELECT *,
@@ -62,7 +62,7 @@ change_applied AS (
   FROM change_judged WHERE outcome = 'applied'
 )"""
 
-DIM_USER_CTE = CHANGES_CTE + """,
+_DIM_USER_TEMPLATE = """,
 user_versions AS (
   SELECT user_sk, user_no, name, country, region, age, gender, signup_date, signup_date AS valid_from
   FROM keyed_listeners
@@ -79,13 +79,27 @@ dim_user AS (
   FROM user_versions
 )"""
 
+
+def changes_ctes(changes: str = "region_changes") -> str:
+    """CTEs judging the change feed ``changes`` (change_early, change_judged, change_applied)."""
+    return _CHANGES_TEMPLATE.format(changes=changes)
+
+
+def dim_user_ctes(changes: str = "region_changes") -> str:
+    """CTEs ending in ``dim_user`` (with ``user_no``), built from the change feed ``changes``."""
+    return changes_ctes(changes) + _DIM_USER_TEMPLATE
+
+
+CHANGES_CTE = changes_ctes()
+DIM_USER_CTE = dim_user_ctes()
+
 # Distinct plays (earliest-ingested copy) judged against the dimensions.
-PLAYS_CTE = """
-first_copies AS (
-  SELECT *, CAST(played_at AS DATE) AS play_date FROM plays
+_PLAYS_TEMPLATE = """
+{p}first_copies AS (
+  SELECT *, CAST(played_at AS DATE) AS play_date FROM {plays}
   QUALIFY row_number() OVER (PARTITION BY play_id ORDER BY ingested_at) = 1
 ),
-play_flags AS (
+{p}play_flags AS (
   SELECT p.*,
          (SELECT t.track_sk FROM dim_track t WHERE t.track_no = p.track_no) AS track_sk,
          (SELECT u.user_sk FROM dim_user u
@@ -93,21 +107,32 @@ play_flags AS (
          NOT EXISTS (SELECT 1 FROM listeners l WHERE l.user_no = p.user_no) AS unknown_user,
          NOT EXISTS (SELECT 1 FROM tracks t WHERE t.track_no = p.track_no) AS unknown_track,
          p.play_date > DATE '2025-12-31' AS after_horizon
-  FROM first_copies p
+  FROM {p}first_copies p
 ),
-judged_plays AS (
+{p}judged_plays AS (
   SELECT *,
          (NOT unknown_user AND user_sk IS NULL) AS no_version,
          (NOT unknown_track AND user_sk IS NOT NULL AND NOT after_horizon) AS is_fact
-  FROM play_flags
+  FROM {p}play_flags
 ),
-fact_streams AS (
-  SELECT CAST(row_number() OVER (ORDER BY play_id) AS BIGINT) AS stream_sk, user_sk, track_sk,
+{p}fact_streams AS (
+  SELECT CAST({first_key} + row_number() OVER (ORDER BY play_id) AS BIGINT) AS stream_sk, user_sk, track_sk,
          CAST(year(play_date) * 10000 + month(play_date) * 100 + day(play_date) AS INTEGER) AS date_sk,
          listened_seconds, 1 AS play_count, was_skipped, device_type, play_id
-  FROM judged_plays WHERE is_fact
+  FROM {p}judged_plays WHERE is_fact
 )"""
 
+
+def plays_ctes(plays: str = "plays", prefix: str = "", first_key: str = "0") -> str:
+    """CTEs ``<prefix>judged_plays`` and ``<prefix>fact_streams`` over the plays relation ``plays``.
+
+    Fact keys are ``first_key`` plus the rank of the play id.
+    """
+    return _PLAYS_TEMPLATE.format(plays=plays, p=prefix, first_key=first_key)
+
+
+PLAYS_CTE = plays_ctes()
+
 WAREHOUSE_CTES = [DIM_ARTIST_CTE, DIM_TRACK_CTE, DIM_USER_CTE, PLAYS_CTE]
 
 
@@ -335,6 +360,107 @@ ORDER BY year, week, region, ranking""",
 )
 
 
+# -- stored warehouse and incremental loads ------------------------------------------
+
+REFRESH_WAREHOUSE = _with(
+    WAREHOUSE_CTES,
+    """
+SELECT 'dim_date' AS table_name, CAST(1461 AS BIGINT) AS row_count
+UNION ALL SELECT 'dim_artist', count(*) FROM dim_artist
+UNION ALL SELECT 'dim_track', count(*) FROM dim_track
+UNION ALL SELECT 'dim_user', count(*) FROM dim_user
+UNION ALL SELECT 'fact_streams', count(*) FROM fact_streams
+UNION ALL SELECT 'rejected_plays', count(*) FROM judged_plays WHERE NOT is_fact
+UNION ALL SELECT 'dim_user_changes', count(*) - count(DISTINCT user_id) FROM dim_user
+""",
+)
+
+# The dimension stored from changes recorded before 2025-01-01, merged with the later ones.
+_MERGE_CTES = [
+    "\nearly_changes AS (SELECT * FROM region_changes WHERE recorded_at < TIMESTAMP '2025-01-01 00:00:00')",
+    "\nlate_changes AS (SELECT * FROM region_changes WHERE recorded_at >= TIMESTAMP '2025-01-01 00:00:00')",
+    dim_user_ctes("early_changes"),
+    """
+stored_current AS (SELECT * FROM dim_user WHERE is_current),
+batch_base AS (
+  SELECT c.change_seq, c.user_no, c.change_date, c.region, s.valid_from AS anchor_from,
+         s.region AS anchor_region, s.user_no IS NOT NULL AS known
+  FROM late_changes c LEFT JOIN stored_current s ON c.user_no = s.user_no
+),
+batch_top AS (
+  SELECT * FROM batch_base
+  WHERE user_no IS NOT NULL AND change_date IS NOT NULL AND region IS NOT NULL AND known
+    AND change_date > anchor_from AND change_date <= DATE '2025-12-31'
+  QUALIFY change_seq = max(change_seq) OVER (PARTITION BY user_no, change_date)
+),
+batch_applied AS (
+  SELECT *, CAST((SELECT max(user_sk) FROM dim_user) + row_number() OVER (ORDER BY change_seq) AS INTEGER) AS new_user_sk
+  FROM batch_top
+  QUALIFY NOT (region IS NOT DISTINCT FROM
+               coalesce(lag(region) OVER (PARTITION BY user_no ORDER BY change_date), anchor_region))
+),
+first_change AS (SELECT user_no, min(change_date) AS closes_on FROM batch_applied GROUP BY user_no),
+merged_dim_user AS (
+  SELECT u.user_sk, u.user_id, u.name, u.country, u.region, u.age, u.gender, u.signup_date, u.valid_from,
+         CASE WHEN u.is_current AND f.closes_on IS NOT NULL THEN f.closes_on ELSE u.valid_to END AS valid_to,
+         CASE WHEN u.is_current AND f.closes_on IS NOT NULL THEN FALSE ELSE u.is_current END AS is_current,
+         u.user_no
+  FROM dim_user u LEFT JOIN first_change f ON u.user_no = f.user_no
+  UNION ALL
+  SELECT a.new_user_sk, s.user_id, s.name, s.country, a.region, s.age, s.gender, s.signup_date, a.change_date,
+         coalesce(lead(a.change_date) OVER (PARTITION BY a.user_no ORDER BY a.change_date), DATE '9999-12-31'),
+         lead(a.change_date) OVER (PARTITION BY a.user_no ORDER BY a.change_date) IS NULL,
+         a.user_no
+  FROM batch_applied a JOIN stored_current s ON a.user_no = s.user_no
+)""",
+]
+
+APPLY_REGION_CHANGES = _with(
+    _MERGE_CTES,
+    """SELECT user_sk, user_id, name, country, region, age, gender, signup_date, valid_from, valid_to, is_current
+       FROM merged_dim_user""",
+)
+
+# Facts built with the stored (older) dimension, re-keyed to the merged one.
+REPOINT_FACTS_AFTER_CHANGES = _with(
+    [*_MERGE_CTES, DIM_ARTIST_CTE, DIM_TRACK_CTE, PLAYS_CTE],
+    """
+SELECT f.stream_sk,
+       coalesce((SELECT m.user_sk FROM merged_dim_user m
+                  WHERE m.user_no = (SELECT o.user_no FROM dim_user o WHERE o.user_sk = f.user_sk)
+                    AND m.valid_from <= f.fact_date AND f.fact_date < m.valid_to), f.user_sk) AS user_sk,
+       f.track_sk, f.date_sk, f.listened_seconds, f.play_count, f.was_skipped, f.device_type
+FROM (SELECT *, make_date(date_sk // 10000, (date_sk // 100) % 100, date_sk % 100) AS fact_date
+      FROM fact_streams) f
+""",
+)
+
+# Facts stored from plays ingested before 2025-07-01, then the later plays appended.
+LOAD_NEW_PLAYS = _with(
+    [
+        DIM_ARTIST_CTE,
+        DIM_TRACK_CTE,
+        DIM_USER_CTE,
+        "\nearly_plays AS (SELECT * FROM plays WHERE ingested_at < TIMESTAMP '2025-07-01 00:00:00')",
+        plays_ctes("early_plays", "stored_"),
+        """
+batch_plays AS (
+  SELECT * FROM plays
+  WHERE ingested_at >= TIMESTAMP '2025-07-01 00:00:00'
+    AND play_id NOT IN (SELECT play_id FROM stored_judged_plays)
+)""",
+        plays_ctes("batch_plays", "new_", "(SELECT coalesce(max(stream_sk), 0) FROM stored_fact_streams)"),
+    ],
+    """
+SELECT stream_sk, user_sk, track_sk, date_sk, listened_seconds, play_count, was_skipped, device_type
+FROM stored_fact_streams
+UNION ALL
+SELECT stream_sk, user_sk, track_sk, date_sk, listened_seconds, play_count, was_skipped, device_type
+FROM new_fact_streams
+""",
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL over views named artists, tracks, listeners, region_changes, plays."""
     return {
@@ -356,4 +482,10 @@ def reference_sql() -> dict[str, str]:
         "top_artists_by_hours": TOP_ARTISTS_BY_HOURS,
         "top_artists_by_play_region": TOP_ARTISTS_BY_PLAY_REGION,
         "top_artists_weekly_history": TOP_ARTISTS_WEEKLY_HISTORY,
+        "refresh_warehouse": REFRESH_WAREHOUSE,
+        "apply_region_changes": APPLY_REGION_CHANGES,
+        "repoint_facts_after_changes": REPOINT_FACTS_AFTER_CHANGES,
+        "load_new_plays": LOAD_NEW_PLAYS,
+        # The streamed report ends equal to the batch report over all plays.
+        "stream_weekly_top_artists": TOP_ARTISTS_BY_HOURS,
     }
