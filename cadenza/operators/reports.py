@@ -116,3 +116,48 @@ def top_artists_weekly_history(
         )
         .orderBy("year", "week", "region", "ranking", "artist_name")
     )
+
+
+# Facts of the report week above which the approximate report samples.
+APPROX_SAMPLE_ROWS = 20_000_000
+_SAMPLE_SLOTS = 1 << 20
+
+
+def approx_top_artists_by_hours(
+    facts: DataFrame,
+    dim_date: DataFrame,
+    dim_track: DataFrame,
+    dim_artist: DataFrame,
+    dim_user: DataFrame,
+    as_of: dt.date | None = None,
+    k: int = DEFAULT_K,
+    *,
+    sample_rows: int = APPROX_SAMPLE_ROWS,
+) -> DataFrame:
+    """Approximate weekly top artists per region with work bounded by ``sample_rows``.
+
+    When the week holds at most ``sample_rows`` facts the result is exact.
+    Above that, facts are kept by a hash of ``stream_sk`` at the rate
+    ``sample_rows / n`` (the same facts on every run), group sums are scaled
+    back up by the rate, and artists are ranked by those estimates. The
+    relative error of a group's estimate shrinks with the number of its plays
+    (roughly ``1 / sqrt(rate * plays)``), so the heavy groups near the top of
+    each region -- the ones the cut decides between -- are estimated far more
+    tightly than the light tail; only ranks near the cut may differ from the
+    exact report. ``ranking`` is the dense rank of the estimate.
+    """
+    week = facts.join(F.broadcast(week_days(dim_date, as_of)), "date_sk", "left_semi")
+    n = week.count()
+    rate = 1.0 if n <= sample_rows else sample_rows / n
+    if rate < 1.0:
+        slot = F.pmod(F.xxhash64("stream_sk"), F.lit(_SAMPLE_SLOTS))
+        week = week.where(slot < F.lit(int(rate * _SAMPLE_SLOTS)))
+        rate = int(rate * _SAMPLE_SLOTS) / _SAMPLE_SLOTS
+    sums = seconds_by_artist_region(week, dim_track, dim_artist, dim_user, current_only=True)
+    if rate < 1.0:
+        sums = sums.withColumn("seconds", F.col("seconds") / F.lit(rate))
+    return (
+        rank_top_k(sums, ["region"], k)
+        .select("artist_name", "region", seconds_to_hours("seconds").alias("total_hours"), "ranking")
+        .orderBy("region", "ranking", "artist_name")
+    )

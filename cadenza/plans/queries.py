@@ -161,6 +161,13 @@ def top_artists_by_play_region(spark: SparkSession, source_root: str) -> DataFra
     )
 
 
+def approx_top_artists_by_hours(spark: SparkSession, source_root: str) -> DataFrame:
+    m = _report_inputs(spark, source_root)
+    return reports.approx_top_artists_by_hours(
+        m.fact_streams, m.dim_date, m.dim_track, m.dim_artist, m.dim_user, REPORT_DATE, REPORT_K
+    )
+
+
 def top_artists_weekly_history(spark: SparkSession, source_root: str) -> DataFrame:
     m = _report_inputs(spark, source_root)
     return reports.top_artists_weekly_history(

@@ -1,0 +1,65 @@
+"""The approximate weekly report against the exact one."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from cadenza.operators import reports
+from cadenza.plans.model import build_model
+from cadenza.sources.raw import read_sources
+from conftest import canonical
+
+AS_OF = dt.date(2024, 6, 12)
+
+
+def _bands_hold(approx, exact_sums, k):
+    """The tolerance rules: must-appear, must-not-appear, hours within 1% or 0.01."""
+    by_region = {}
+    for (artist, region), s in exact_sums.items():
+        by_region.setdefault(region, []).append(s)
+    got = {(r.artist_name, r.region): r for r in approx}
+    for region, values in by_region.items():
+        distinct = sorted({v for v in values if v is not None}, reverse=True)
+        if not distinct:
+            continue
+        t = distinct[min(k, len(distinct)) - 1]
+        for (artist, reg), s in exact_sums.items():
+            if reg != region or s is None:
+                continue
+            if s >= 1.02 * t:
+                assert (artist, reg) in got
+            if s < 0.98 * t:
+                assert (artist, reg) not in got
+    for key, row in got.items():
+        s = exact_sums[key]
+        if s is not None:
+            exact_hours = s / 3600.0
+            assert abs(row.total_hours - exact_hours) <= max(0.01 * abs(exact_hours), 0.01) + 0.005
+
+
+def _exact_sums(m):
+    week = m.fact_streams.join(reports.week_days(m.dim_date, AS_OF), "date_sk", "left_semi")
+    sums = reports.seconds_by_artist_region(week, m.dim_track, m.dim_artist, m.dim_user, current_only=True)
+    return {(r.artist_name, r.region): r.seconds for r in sums.collect()}
+
+
+def test_small_weeks_are_exact(spark, data_root):
+    m = build_model(spark, read_sources(spark, f"{data_root}/sf0.01"))
+    approx = reports.approx_top_artists_by_hours(m.fact_streams, m.dim_date, m.dim_track, m.dim_artist, m.dim_user, AS_OF)
+    exact = reports.top_artists_by_hours(m.fact_streams, m.dim_date, m.dim_track, m.dim_artist, m.dim_user, AS_OF)
+    assert canonical(approx.collect()) == canonical(exact.collect())
+    _bands_hold(approx.collect(), _exact_sums(m), 10)
+    m.release()
+
+
+def test_sampled_estimates_are_repeatable_and_scaled(spark, data_root):
+    m = build_model(spark, read_sources(spark, f"{data_root}/sf0.1"))
+    args = (m.fact_streams, m.dim_date, m.dim_track, m.dim_artist, m.dim_user, AS_OF, 1000)
+    first = canonical(reports.approx_top_artists_by_hours(*args, sample_rows=1500).collect())
+    again = canonical(reports.approx_top_artists_by_hours(*args, sample_rows=1500).collect())
+    assert first == again and first
+    exact = _exact_sums(m)
+    total_exact = sum(v for v in exact.values() if v) / 3600.0
+    total_est = sum(r[2] for r in first if r[2] is not None)
+    assert abs(total_est - total_exact) <= 0.15 * total_exact
+    m.release()
