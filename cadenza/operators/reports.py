@@ -133,11 +133,13 @@ def approx_top_artists_by_hours(
     k: int = DEFAULT_K,
     *,
     sample_rows: int = APPROX_SAMPLE_ROWS,
+    sample_by: str = "stream_sk",
 ) -> DataFrame:
     """Approximate weekly top artists per region with work bounded by ``sample_rows``.
 
     When the week holds at most ``sample_rows`` facts the result is exact.
-    Above that, facts are kept by a hash of ``stream_sk`` at the rate
+    Above that, facts are kept by a hash of ``sample_by`` (a unique fact
+    column, ``stream_sk`` by default) at the rate
     ``sample_rows / n`` (the same facts on every run), group sums are scaled
     back up by the rate, and artists are ranked by those estimates. The
     relative error of a group's estimate shrinks with the number of its plays
@@ -150,7 +152,7 @@ def approx_top_artists_by_hours(
     n = week.count()
     rate = 1.0 if n <= sample_rows else sample_rows / n
     if rate < 1.0:
-        slot = F.pmod(F.xxhash64("stream_sk"), F.lit(_SAMPLE_SLOTS))
+        slot = F.pmod(F.xxhash64(sample_by), F.lit(_SAMPLE_SLOTS))
         week = week.where(slot < F.lit(int(rate * _SAMPLE_SLOTS)))
         rate = int(rate * _SAMPLE_SLOTS) / _SAMPLE_SLOTS
     sums = seconds_by_artist_region(week, dim_track, dim_artist, dim_user, current_only=True)

@@ -160,8 +160,8 @@ def build_dim_user_with_outcomes(
     initial = initial_versions(listeners)
     judged = judge_changes(changes, _listener_anchors(initial), horizon)
     applied = judged.where(F.col("outcome") == "applied")
-    n_initial = listeners.count()
-    opened = _new_versions(applied, initial, n_initial + 1)
+    # Initial keys are 1..N, so new versions start after the listener count.
+    opened = _new_versions(applied, initial, listeners.count() + 1)
     versions = initial.select(*DIM_USER_ORDER[:9], "user_no").unionByName(
         opened.select(*DIM_USER_ORDER[:9], "user_no")
     )

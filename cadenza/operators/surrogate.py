@@ -8,8 +8,10 @@ the per-range counts and the numbering agree however Spark partitions,
 retries or recomputes the work. Each range is numbered by its own window
 task, offset by the prefix sum of the counts of the ranges below it.
 
-Small inputs (up to ``rows_per_bucket`` rows) are numbered by one window
-partition directly.
+The number of ranges grows with the input: one per ``rows_per_bucket``
+rows, but never fewer than the session's default parallelism once there are
+more than ``min_rows_per_bucket`` rows, so mid-sized inputs are numbered by
+all cores and tiny ones by a single window partition.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 ROWS_PER_BUCKET = 4_000_000
+MIN_ROWS_PER_BUCKET = 50_000
 MAX_BUCKETS = 16_384
 
 _BUCKET = "__key_bucket"
@@ -52,6 +55,7 @@ def assign_dense_keys(
     start: int = 1,
     key_type: str = "int",
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    min_rows_per_bucket: int = MIN_ROWS_PER_BUCKET,
     max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Add ``key_col`` numbering the rows start, start+1, ... by ascending ``order_col``.
@@ -62,7 +66,10 @@ def assign_dense_keys(
     count), so callers should persist an expensive ``df`` first.
     """
     n = df.count()
-    buckets = min(max_buckets, max(1, math.ceil(n / max(1, rows_per_bucket))))
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    by_size = math.ceil(n / max(1, rows_per_bucket))
+    by_cores = min(parallelism, n // max(1, min_rows_per_bucket))
+    buckets = min(max_buckets, max(1, by_size, by_cores))
     bounds = _bucket_bounds(df, order_col, buckets) if buckets > 1 else []
     if not bounds:
         tagged = df.withColumn(_BUCKET, F.lit(0))

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cadenza.operators import calendar, checks, dimensions, facts, reports, scd2
 from cadenza.plans import incremental, refresh
-from cadenza.plans.model import build_dimensions, build_model, judge_all_plays
+from cadenza.plans.model import build_dimensions, judge_all_plays
 from cadenza.schemas import CALENDAR_DAYS, CALENDAR_START, DEFAULT_HORIZON, conform
 from cadenza.session import scratch_dir
 from cadenza.sources.raw import read_sources
@@ -80,9 +81,11 @@ def active_validity_windows(spark: SparkSession, source_root: str) -> DataFrame:
 # -- facts -------------------------------------------------------------------
 
 def _judged(spark: SparkSession, source_root: str):
+    """Sources, the track dimension and the judged plays (persisted: keying reads them several times)."""
     src = read_sources(spark, source_root)
     _, dim_track, dim_user, _ = build_dimensions(src, DEFAULT_HORIZON)
-    return src, dim_track, judge_all_plays(src, dim_user, dim_track, DEFAULT_HORIZON)
+    judged = judge_all_plays(src, dim_user, dim_track, DEFAULT_HORIZON).persist(StorageLevel.MEMORY_AND_DISK)
+    return src, dim_track, judged
 
 
 def build_fact_streams(spark: SparkSession, source_root: str) -> DataFrame:
@@ -142,37 +145,32 @@ def scd2_integrity(spark: SparkSession, source_root: str) -> DataFrame:
 # -- reports -----------------------------------------------------------------
 
 def _report_inputs(spark: SparkSession, source_root: str):
+    """Facts (unkeyed: the report never reads ``stream_sk``) and the dimensions it joins."""
     src = read_sources(spark, source_root)
-    model = build_model(spark, src, horizon=DEFAULT_HORIZON)
-    return model
+    dim_artist, dim_track, dim_user, _ = build_dimensions(src, DEFAULT_HORIZON)
+    fact_rows = judge_all_plays(src, dim_user, dim_track, DEFAULT_HORIZON).where(F.col("is_fact"))
+    dim_date = calendar.calendar_through(spark, DEFAULT_HORIZON)
+    return fact_rows, dim_date, dim_track, dim_artist, dim_user
 
 
 def top_artists_by_hours(spark: SparkSession, source_root: str) -> DataFrame:
-    m = _report_inputs(spark, source_root)
-    return reports.top_artists_by_hours(
-        m.fact_streams, m.dim_date, m.dim_track, m.dim_artist, m.dim_user, REPORT_DATE, REPORT_K
-    )
+    return reports.top_artists_by_hours(*_report_inputs(spark, source_root), REPORT_DATE, REPORT_K)
 
 
 def top_artists_by_play_region(spark: SparkSession, source_root: str) -> DataFrame:
-    m = _report_inputs(spark, source_root)
     return reports.top_artists_by_hours(
-        m.fact_streams, m.dim_date, m.dim_track, m.dim_artist, m.dim_user, REPORT_DATE, REPORT_K, current_only=False
+        *_report_inputs(spark, source_root), REPORT_DATE, REPORT_K, current_only=False
     )
 
 
 def approx_top_artists_by_hours(spark: SparkSession, source_root: str) -> DataFrame:
-    m = _report_inputs(spark, source_root)
     return reports.approx_top_artists_by_hours(
-        m.fact_streams, m.dim_date, m.dim_track, m.dim_artist, m.dim_user, REPORT_DATE, REPORT_K
+        *_report_inputs(spark, source_root), REPORT_DATE, REPORT_K, sample_by="play_id"
     )
 
 
 def top_artists_weekly_history(spark: SparkSession, source_root: str) -> DataFrame:
-    m = _report_inputs(spark, source_root)
-    return reports.top_artists_weekly_history(
-        m.fact_streams, m.dim_date, m.dim_track, m.dim_artist, m.dim_user, REPORT_K
-    )
+    return reports.top_artists_weekly_history(*_report_inputs(spark, source_root), REPORT_K)
 
 
 # -- stored warehouse --------------------------------------------------------
