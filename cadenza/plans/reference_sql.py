@@ -360,6 +360,25 @@ ORDER BY year, week, region, ranking""",
 )
 
 
+# Type-2 invariants of the dimension as built; overlaps by brute force (a self-join).
+SCD2_INTEGRITY = _with(
+    [DIM_USER_CTE],
+    """
+SELECT user_id, 'current_count' AS rule FROM dim_user GROUP BY user_id
+  HAVING count(*) FILTER (WHERE is_current) <> 1
+UNION ALL
+SELECT DISTINCT a.user_id, 'overlap' FROM dim_user a JOIN dim_user b
+  ON a.user_id = b.user_id AND a.user_sk < b.user_sk AND a.valid_from < b.valid_to AND b.valid_from < a.valid_to
+UNION ALL
+SELECT DISTINCT user_id, 'gap' FROM (
+  SELECT user_id, valid_to,
+         lead(valid_from) OVER (PARTITION BY user_id ORDER BY valid_from, valid_to, user_sk) AS next_from
+  FROM dim_user) WHERE next_from > valid_to
+UNION ALL
+SELECT DISTINCT user_id, 'bad_interval' FROM dim_user WHERE valid_from >= valid_to
+""",
+)
+
 # -- stored warehouse and incremental loads ------------------------------------------
 
 REFRESH_WAREHOUSE = _with(
@@ -482,6 +501,7 @@ def reference_sql() -> dict[str, str]:
         "top_artists_by_hours": TOP_ARTISTS_BY_HOURS,
         "top_artists_by_play_region": TOP_ARTISTS_BY_PLAY_REGION,
         "top_artists_weekly_history": TOP_ARTISTS_WEEKLY_HISTORY,
+        "scd2_integrity": SCD2_INTEGRITY,
         "refresh_warehouse": REFRESH_WAREHOUSE,
         "apply_region_changes": APPLY_REGION_CHANGES,
         "repoint_facts_after_changes": REPOINT_FACTS_AFTER_CHANGES,
