@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 ROWS_PER_BUCKET = 4_000_000
 MIN_ROWS_PER_BUCKET = 50_000
-MAX_BUCKETS = 16_384
+MAX_BUCKETS = 65_536
 
 _BUCKET = "__key_bucket"
 _AS_DOUBLE = "__key_as_double"
@@ -30,6 +30,7 @@ _AS_DOUBLE = "__key_as_double"
 
 def _bucket_bounds(df: DataFrame, order_col: str, buckets: int) -> list[float]:
     fractions = [i / buckets for i in range(1, buckets)]
+    # Rank error of the bounds stays a small share of a range's rows.
     accuracy = max(10_000, 20 * buckets)
     bounds = df.agg(F.percentile_approx(order_col, fractions, accuracy)).first()[0] or []
     return sorted({float(b) for b in bounds if b is not None})
