@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cadenza.functions.dates import as_col, iso_week
 from cadenza.functions.numbers import seconds_to_hours
@@ -29,13 +29,24 @@ from cadenza.functions.numbers import seconds_to_hours
 DEFAULT_K = 10
 
 
+def reporting_period(as_of: dt.date | None = None) -> tuple[Column, Column]:
+    """(ISO week, calendar year) of ``as_of``, or of today when it is None."""
+    day = as_col(as_of) if as_of is not None else F.current_date()
+    return iso_week(day), F.year(day)
+
+
 def week_days(dim_date: DataFrame, as_of: dt.date | None) -> DataFrame:
     """Calendar days whose ISO week and calendar year equal those of ``as_of`` (today if None).
 
     Week 1 of 2024 therefore holds 2024-01-01..07 and also 2024-12-30..31.
     """
-    day = as_col(as_of) if as_of is not None else F.current_date()
-    return dim_date.where((F.col("week") == iso_week(day)) & (F.col("year") == F.year(day))).select("date_sk")
+    week, year = reporting_period(as_of)
+    return dim_date.where((F.col("week") == week) & (F.col("year") == year)).select("date_sk")
+
+
+def current_versions(dim_user: DataFrame) -> DataFrame:
+    """The current version of each listener."""
+    return dim_user.where(F.col("is_current"))
 
 
 def seconds_by_artist_region(
@@ -49,7 +60,7 @@ def seconds_by_artist_region(
 ) -> DataFrame:
     """Sum of listened seconds per (period..., artist_name, region)."""
     by_pair = facts.groupBy(*period_cols, "user_sk", "track_sk").agg(F.sum("listened_seconds").alias("seconds"))
-    users = dim_user.where(F.col("is_current")) if current_only else dim_user
+    users = current_versions(dim_user) if current_only else dim_user
     by_region = (
         by_pair.join(users.select("user_sk", "region"), "user_sk")
         .groupBy(*period_cols, "track_sk", "region")

@@ -157,3 +157,42 @@ def test_judged_plays_have_one_row_per_play(spark, small):
     )
     assert judged.count() == judged.select("play_id").distinct().count()
     model.release()
+
+
+def test_streamed_region_changes_match_the_batch_merge(spark, small):
+    from cadenza.operators import scd2
+    from cadenza.streaming import region_changes as stream_changes
+
+    scratch = tempfile.mkdtemp(prefix="changes-", dir=spark.conf.get("spark.checkpoint.dir"))
+    changes = small.region_changes
+    cut = dt.datetime(2024, 7, 1)
+    early, late = changes.where(F.col("recorded_at") < cut), changes.where(F.col("recorded_at") >= cut)
+    early.coalesce(1).write.parquet(f"{scratch}/feed/part-0")
+    late.coalesce(1).write.parquet(f"{scratch}/feed/part-1")
+
+    wh = _new_warehouse(spark)
+    wh.commit(replace={"dim_user": scd2.initial_versions(small.listeners)})
+    stream = feeds.feed(spark, f"{scratch}/feed/*/*.parquet", "region_changes", max_files_per_trigger=1)
+    stream_changes.start_region_changes_merge(stream, wh, f"{scratch}/checkpoint", name="test-changes").awaitTermination()
+
+    expected = scd2.apply_region_changes(
+        scd2.apply_region_changes(scd2.initial_versions(small.listeners).drop("user_no"), early).drop("user_no"), late
+    )
+    cols = columns("dim_user")
+    assert _rows(wh.read("dim_user"), cols) == _rows(expected, cols)
+    assert checks.scd2_integrity_violations(wh.read("dim_user")).count() == 0
+    # One batch holding the whole feed gives the full build.
+    assert _rows(scd2.apply_region_changes(scd2.initial_versions(small.listeners).drop("user_no"), changes), cols) == _rows(
+        scd2.build_dim_user(small.listeners, changes), cols
+    )
+
+
+def test_created_tables_are_empty_with_declared_schemas(spark):
+    from cadenza.schemas import WAREHOUSE_SCHEMAS
+
+    wh = _new_warehouse(spark)
+    wh.create_tables(["dim_user", "fact_streams"])
+    for name in ("dim_user", "fact_streams"):
+        df = wh.read(name)
+        assert df.count() == 0 and df.columns == [f.name for f in WAREHOUSE_SCHEMAS[name].fields]
+    assert sorted(r.table_name for r in wh.summary().collect()) == ["dim_user", "fact_streams"]
