@@ -74,6 +74,9 @@ def test_loading_a_batch_twice_adds_nothing(spark, small):
     assert _rows(wh.read("fact_streams")) == once
     assert incremental.load_plays(wh, batch, tag="b1") is not None
     assert incremental.load_plays(wh, batch, tag="b1") is None
+    assert len(wh.state()["fact_streams"].dirs) > 1
+    wh.compact("fact_streams", files=2)
+    assert len(wh.state()["fact_streams"].dirs) == 1 and _rows(wh.read("fact_streams")) == once
 
 
 def test_merge_and_repoint_are_idempotent(spark, small):
