@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from cadenza.operators import checks
 from cadenza.plans.model import Model, build_model
 from cadenza.schemas import DEFAULT_HORIZON, DIM_USER_REQUIRED, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
+from cadenza.sources.literal import literal_frame
 from cadenza.sources.raw import Sources, read_sources
 from cadenza.sources.warehouse import Warehouse
 
@@ -101,7 +102,7 @@ def initialize_dimensions(
         dims = {name: df for name, df in model_tables(model).items() if name.startswith("dim_")}
         keys = checks.all_key_violations({name: (df, WAREHOUSE_KEYS[name]) for name, df in dims.items()})
         enforce(keys, checks.not_null_violations(model.dim_user, DIM_USER_REQUIRED))
-        empty = {name: spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]) for name in EMPTY_AT_START}
+        empty = {name: literal_frame(spark, [], WAREHOUSE_SCHEMAS[name]) for name in EMPTY_AT_START}
         return warehouse.commit(replace={**dims, **empty}, tag="dimensions")
     finally:
         model.release()
@@ -117,7 +118,7 @@ def load_summary(warehouse: Warehouse) -> DataFrame:
         ).first()["n"]
         rows.append(("dim_user_changes", int(changes)))
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
-    return warehouse.spark.createDataFrame(rows, schema)
+    return literal_frame(warehouse.spark, rows, schema)
 
 
 def refresh_from_folder(spark: SparkSession, source_root: str, warehouse_root: str, **kwargs) -> DataFrame:
