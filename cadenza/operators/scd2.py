@@ -189,13 +189,16 @@ def with_user_no(dim_user: DataFrame) -> DataFrame:
     return dim_user.withColumn("user_no", business_number(USER_PREFIX, "user_id"))
 
 
-def apply_region_changes(stored: DataFrame, batch: DataFrame, horizon: dt.date = DEFAULT_HORIZON) -> DataFrame:
+def apply_region_changes(
+    stored: DataFrame, batch: DataFrame, horizon: dt.date = DEFAULT_HORIZON, *, top_key: int | None = None
+) -> DataFrame:
     """Merge a batch of region changes into a stored type-2 dimension.
 
     Each listener starts from its stored current version. Stored rows keep
     their keys and values, except that a current version closed by the batch
     ends on the first applied change date. New versions are keyed after the
-    stored maximum by ascending ``change_seq``. Applying the same batch again
+    stored maximum (``top_key``, computed when not given) by ascending
+    ``change_seq``. Applying the same batch again
     changes nothing, because every applied change is then on or before the
     listener's current ``valid_from``.
     """
@@ -206,7 +209,8 @@ def apply_region_changes(stored: DataFrame, batch: DataFrame, horizon: dt.date =
     )
     judged = judge_changes(batch, anchors, horizon)
     applied = judged.where(F.col("outcome") == "applied")
-    top_key = stored.agg(F.max("user_sk")).first()[0] or 0
+    if top_key is None:
+        top_key = stored.agg(F.max("user_sk")).first()[0] or 0
     opened = _new_versions(applied, current, top_key + 1)
     opened = close_versions(opened.select(*DIM_USER_ORDER[:9], "user_no")).select(*DIM_USER_ORDER, "user_no")
 
