@@ -199,3 +199,29 @@ def test_created_tables_are_empty_with_declared_schemas(spark):
         df = wh.read(name)
         assert df.count() == 0 and df.columns == [f.name for f in WAREHOUSE_SCHEMAS[name].fields]
     assert sorted(r.table_name for r in wh.summary().collect()) == ["dim_user", "fact_streams"]
+
+
+def test_copy_merge_combines_before_the_shuffle(spark, small):
+    plan = facts.distinct_plays(small.plays)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min_by" in plan and plan.index("Exchange") < plan.index("partial_min_by")
+
+
+def test_sources_keep_their_declared_types(spark):
+    from cadenza.sources.raw import read_source
+
+    folder = tempfile.mkdtemp(prefix="src-", dir=spark.conf.get("spark.checkpoint.dir"))
+    # Made-up feed whose key arrives as text: reading it with the declared schema must fail.
+    spark.createDataFrame([("7", "A", "MX", "Pop")], "artist_no string, artist_name string, country string, genre string").write.parquet(
+        f"{folder}/artists.parquet"
+    )
+    with pytest.raises(Exception):
+        read_source(spark, folder, "artists").collect()
+
+
+def test_cluster_settings_scale_with_input():
+    from cadenza.session import cluster_conf
+
+    small_conf = cluster_conf(10 << 30, executors=10, cores_per_executor=4)
+    big_conf = cluster_conf(100 << 40, executors=1000, cores_per_executor=8)
+    assert int(small_conf["spark.sql.shuffle.partitions"]) == 80
+    assert int(big_conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
