@@ -15,10 +15,10 @@ DEFAULT_HORIZON = dt.date(2025, 12, 31)
 # Open end of a current type-2 version (the table default of valid_to).
 OPEN_END = dt.date(9999, 12, 31)
 # First day of the default calendar and its default length (365 * 4 days,
-# which ends one day short of the horizon; the full refresh uses 1461).
+# which ends one day short of the horizon; the full refresh extends the
+# calendar through the horizon, 1461 days).
 CALENDAR_START = dt.date(2022, 1, 1)
 CALENDAR_DAYS = 1460
-REFRESH_CALENDAR_DAYS = 1461
 
 
 def _struct(*fields: tuple[str, T.DataType, bool]) -> T.StructType:
