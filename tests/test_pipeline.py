@@ -225,3 +225,15 @@ def test_cluster_settings_scale_with_input():
     big_conf = cluster_conf(100 << 40, executors=1000, cores_per_executor=8)
     assert int(small_conf["spark.sql.shuffle.partitions"]) == 80
     assert int(big_conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+
+
+def test_command_line_refresh_and_report(spark, data_root, capsys):
+    from cadenza.__main__ import run
+
+    root = tempfile.mkdtemp(prefix="cli-", dir=spark.conf.get("spark.checkpoint.dir"))
+    run(spark, ["refresh", "--sources", f"{data_root}/sf0.001", "--warehouse", f"{root}/wh"])
+    run(spark, ["report", "--warehouse", f"{root}/wh", "--as-of", "2024-06-12", "--output", f"{root}/report"])
+    written = spark.read.parquet(f"{root}/report")
+    expected = queries.top_artists_by_hours(spark, f"{data_root}/sf0.001")
+    assert _rows(written) == _rows(expected)
+    assert "fact_streams" in capsys.readouterr().out
