@@ -66,3 +66,22 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
 def test_dense_keys_of_nothing(spark):
     df = spark.createDataFrame([], "k long")
     assert assign_dense_keys(df, "k", "sk").count() == 0
+
+
+def test_key_ranges_stay_balanced_on_clustered_keys(spark):
+    from cadenza.operators.surrogate import _bucket_bounds, _bucketed
+
+    # Made-up keys: a dense run of 20,000 plus a sparse tail spread over 2**60.
+    dense = spark.range(0, 20_000).select(F.col("id").alias("k"))
+    sparse = spark.range(0, 2_000).select((F.col("id") * (2**49) + 10**6).alias("k"))
+    df = dense.unionByName(sparse)
+    bounds = _bucket_bounds(df, "k", 16)
+    sizes = [r["count"] for r in _bucketed(df, "k", bounds).groupBy("__key_bucket").count().collect()]
+    assert max(sizes) <= 2 * (22_000 / 16)
+
+
+def test_dense_keys_survive_keys_that_share_a_double(spark):
+    # 64-bit keys above 2**53 collide as doubles; ranges merge but the numbering stays exact.
+    df = spark.range(0, 3000).select((F.lit(2**60) + F.col("id") * 3).alias("k"))
+    got = _keys(assign_dense_keys(df, "k", "sk", key_type="long", rows_per_bucket=100))
+    assert got == {2**60 + i * 3: i + 1 for i in range(3000)}
