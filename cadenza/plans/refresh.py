@@ -64,9 +64,15 @@ def model_tables(model: Model) -> dict[str, DataFrame]:
 
 
 def play_ledger(fact_streams: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Every judged play id with the fact it became (NULL when rejected)."""
-    return fact_streams.select("play_id", "stream_sk").unionByName(
-        rejected.select("play_id", F.lit(None).cast("long").alias("stream_sk"))
+    """Every judged play id with the fact it became (NULL when rejected).
+
+    Files are sorted by id so that later loads can skip row groups outside a
+    batch's id range.
+    """
+    return (
+        fact_streams.select("play_id", "stream_sk")
+        .unionByName(rejected.select("play_id", F.lit(None).cast("long").alias("stream_sk")))
+        .sortWithinPartitions("play_id")
     )
 
 

@@ -68,6 +68,9 @@ def test_loading_a_batch_twice_adds_nothing(spark, small):
     wh = _new_warehouse(spark)
     refresh.refresh_warehouse(spark, small.replace(plays=small.plays.where(F.col("ingested_at") < cutoff)), wh)
     batch = small.plays.where(F.col("ingested_at") >= cutoff)
+    probe = incremental.unseen_plays(wh, facts.distinct_plays(batch))
+    plan = probe._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(play_id" in plan and "LessThanOrEqual(play_id" in plan
     incremental.load_plays(wh, batch)
     once = _rows(wh.read("fact_streams"))
     incremental.load_plays(wh, batch)  # no tag: the ledger alone must stop doubles
