@@ -42,6 +42,16 @@ def test_refresh_twice_gives_identical_tables(spark, small):
         assert _rows(a.read(name)) == _rows(b.read(name)), name
 
 
+def test_partitioned_facts_hold_the_same_rows(spark, small):
+    plain, parted = _new_warehouse(spark), _new_warehouse(spark)
+    a = sorted(refresh.refresh_warehouse(spark, small, plain).collect())
+    b = sorted(refresh.refresh_warehouse(spark, small, parted, partition_facts=True).collect())
+    assert a == b
+    cols = columns("fact_streams")
+    assert _rows(parted.read("fact_streams"), cols) == _rows(plain.read("fact_streams"), cols)
+    assert parted.max_key("fact_streams") == plain.read("fact_streams").count()
+
+
 def test_refused_load_writes_nothing(spark, small):
     wh = _new_warehouse(spark)
     refresh.refresh_warehouse(spark, small, wh)
