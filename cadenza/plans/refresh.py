@@ -92,7 +92,7 @@ def refresh_warehouse(
         warehouse.commit(
             replace={**tables, "play_ledger": play_ledger(model.fact_streams, model.rejected_plays)},
             tag="refresh",
-            partition_by={"fact_streams": ["date_sk"]} if partition_facts else None,
+            partition_by={"fact_streams": ["date_sk"] if partition_facts else []},
         )
     finally:
         model.release()

@@ -50,6 +50,12 @@ def test_partitioned_facts_hold_the_same_rows(spark, small):
     cols = columns("fact_streams")
     assert _rows(parted.read("fact_streams"), cols) == _rows(plain.read("fact_streams"), cols)
     assert parted.max_key("fact_streams") == plain.read("fact_streams").count()
+    # Later loads keep the table's layout.
+    batch = small.plays.limit(50)
+    incremental.load_plays(parted, batch)
+    incremental.merge_region_changes(parted, small.region_changes)
+    assert parted.state()["fact_streams"].partition_by == ("date_sk",)
+    assert parted.read("fact_streams").count() == plain.read("fact_streams").count()
 
 
 def test_refused_load_writes_nothing(spark, small):
