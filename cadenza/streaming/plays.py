@@ -8,8 +8,8 @@ through ``foreachBatch``:
 * play ids already in the load ledger (from earlier batches or a batch
   refresh) are skipped, so a copy arriving days later adds nothing;
 * facts, rejects, ledger rows and report updates of a batch are committed
-  together under the tag ``<name>:<epoch>``; when Spark re-runs an epoch
-  after a restart, the tag is found and the batch is skipped.
+  together under the tag ``<name>:<query id>:<epoch>``; when Spark re-runs an
+  epoch after a restart, the tag is found and the batch is skipped.
 
 Together with the stream's checkpoint this gives exactly-once results
 across stops and restarts. No watermark is used: a play is never dropped for
@@ -34,6 +34,7 @@ from cadenza.operators import reports
 from cadenza.plans import incremental
 from cadenza.schemas import DEFAULT_HORIZON
 from cadenza.sources.warehouse import Warehouse
+from cadenza.streaming import feeds
 
 
 def weekly_report_update(warehouse: Warehouse, as_of: dt.date, k: int):
@@ -80,9 +81,11 @@ def start_plays_to_facts(
     and stops; otherwise the query keeps running.
     """
     extra = weekly_report_update(warehouse, report_as_of, report_k) if report_as_of else None
+    session = plays.sparkSession
 
     def load_batch(batch: DataFrame, epoch: int) -> None:
-        incremental.load_plays(warehouse, batch, horizon=horizon, tag=f"{name}:{epoch}", extra=extra)
+        tag = feeds.epoch_tag(session, name, epoch)
+        incremental.load_plays(warehouse, batch, horizon=horizon, tag=tag, extra=extra)
 
     writer = plays.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

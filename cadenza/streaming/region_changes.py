@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cadenza.plans import incremental
 from cadenza.schemas import DEFAULT_HORIZON
 from cadenza.sources.warehouse import Warehouse
+from cadenza.streaming import feeds
 
 
 def start_region_changes_merge(
@@ -25,13 +26,15 @@ def start_region_changes_merge(
 
     Each micro-batch is applied with :func:`cadenza.plans.incremental.merge_region_changes`
     (which also re-keys stored facts whose version was split) and committed
-    under ``<name>:<epoch>``. A change that arrives after a later change of
+    under ``<name>:<query id>:<epoch>``. A change that arrives after a later change of
     the same listener has already been applied is dropped as not after the
     current version's start, exactly as the batch merge does.
     """
 
+    session = changes.sparkSession
+
     def merge_batch(batch: DataFrame, epoch: int) -> None:
-        incremental.merge_region_changes(warehouse, batch, horizon=horizon, tag=f"{name}:{epoch}")
+        incremental.merge_region_changes(warehouse, batch, horizon=horizon, tag=feeds.epoch_tag(session, name, epoch))
 
     writer = changes.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

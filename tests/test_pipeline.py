@@ -141,11 +141,13 @@ def test_stream_survives_restarts_and_matches_batch(spark, small, data_root):
         stream = feeds.feed(spark, f"{scratch}/staged/{feed_glob}/*.parquet", "plays", max_files_per_trigger=1)
         q = stream_plays.start_plays_to_facts(stream, wh, checkpoint, name="test-plays", report_as_of=queries.REPORT_DATE)
         q.awaitTermination()
+        return q.id
 
-    run(staged[:2])
+    first_id = run(staged[:2])
     # A re-run epoch is recognised by its tag and skipped.
-    assert incremental.load_plays(wh, small.plays, tag="test-plays:0") is None
-    run(staged)  # restart with the same checkpoint once more files arrived
+    assert wh.has_tag(f"test-plays:{first_id}:0")
+    assert incremental.load_plays(wh, small.plays, tag=f"test-plays:{first_id}:0") is None
+    assert run(staged) == first_id  # restart with the same checkpoint once more files arrived
 
     model = build_model(spark, small)
     cols = [c for c in columns("fact_streams") if c != "stream_sk"]
