@@ -53,7 +53,7 @@ def initial_versions(listeners: DataFrame) -> DataFrame:
     ``valid_to`` = 9999-12-31 and ``is_current`` = true.
     """
     keyed = assign_dense_keys(listeners, "user_no", "user_sk")
-    return keyed.select(
+    first = keyed.select(
         "user_sk",
         business_key(USER_PREFIX, "user_no").alias("user_id"),
         "name",
@@ -63,10 +63,9 @@ def initial_versions(listeners: DataFrame) -> DataFrame:
         "gender",
         "signup_date",
         F.col("signup_date").alias("valid_from"),
-        F.lit(OPEN_END).alias("valid_to"),
-        F.lit(True).alias("is_current"),
         "user_no",
     )
+    return apply_defaults(first).select(*DIM_USER_ORDER, "user_no")
 
 
 def apply_defaults(df: DataFrame) -> DataFrame:
