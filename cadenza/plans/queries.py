@@ -147,7 +147,8 @@ def scd2_integrity(spark: SparkSession, source_root: str) -> DataFrame:
 def _report_inputs(spark: SparkSession, source_root: str):
     """Facts (unkeyed: the report never reads ``stream_sk``) and the dimensions it joins."""
     src = read_sources(spark, source_root)
-    dim_artist, dim_track, dim_user, _ = build_dimensions(src, DEFAULT_HORIZON)
+    # Not persisted: the result is returned lazily, so nothing could release it.
+    dim_artist, dim_track, dim_user, _ = build_dimensions(src, DEFAULT_HORIZON, persist=False)
     fact_rows = judge_all_plays(src, dim_user, dim_track, DEFAULT_HORIZON).where(F.col("is_fact"))
     dim_date = calendar.calendar_through(spark, DEFAULT_HORIZON)
     return fact_rows, dim_date, dim_track, dim_artist, dim_user
