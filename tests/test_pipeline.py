@@ -98,6 +98,26 @@ def test_loading_a_batch_twice_adds_nothing(spark, small):
     assert len(wh.state()["fact_streams"].dirs) == 1 and _rows(wh.read("fact_streams")) == once
 
 
+def test_partitioned_merge_rewrites_only_later_days(spark, small):
+    cutoff = dt.datetime(2025, 1, 1)
+    recorded = F.col("recorded_at")
+    early = small.replace(region_changes=small.region_changes.where(recorded < cutoff))
+    batch = small.region_changes.where(recorded >= cutoff)
+    plain, parted = _new_warehouse(spark), _new_warehouse(spark)
+    refresh.refresh_warehouse(spark, early, plain)
+    refresh.refresh_warehouse(spark, early, parted, partition_facts=True)
+    days_before = len(parted.partition_entries("fact_streams"))
+    incremental.merge_region_changes(plain, batch)
+    incremental.merge_region_changes(parted, batch)
+    cols = columns("fact_streams")
+    assert _rows(parted.read("fact_streams"), cols) == _rows(plain.read("fact_streams"), cols)
+    assert parted.state()["fact_streams"].rows == plain.state()["fact_streams"].rows
+    dirs = parted.state()["fact_streams"].dirs
+    kept = [d for d in dirs if "/date_sk=" in d]
+    assert kept and len(kept) < days_before  # old days referenced, later days rewritten
+    assert len(parted.partition_entries("fact_streams")) == days_before
+
+
 def test_merge_and_repoint_are_idempotent(spark, small):
     cutoff = dt.datetime(2025, 1, 1)
     recorded = F.col("recorded_at")
