@@ -1,4 +1,7 @@
-"""Small hand-made cases for the report's quirks and the type-2 rules."""
+"""Small hand-made cases for the report's quirks and the type-2 rules.
+
+All artists, listeners, plays and changes below are made up for the test.
+"""
 
 from __future__ import annotations
 
