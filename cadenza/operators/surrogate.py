@@ -24,6 +24,7 @@ ROWS_PER_BUCKET = 4_000_000
 MIN_ROWS_PER_BUCKET = 50_000
 MAX_BUCKETS = 65_536
 
+_GRID = 64
 _BUCKET = "__key_bucket"
 _AS_DOUBLE = "__key_as_double"
 
@@ -63,15 +64,25 @@ def assign_dense_keys(
 
     ``order_col`` must be unique and non-null. The key of a row depends only
     on the set of ``order_col`` values, never on partitioning. The input is
-    read more than once (a count, possibly a quantile pass and a per-range
-    count), so callers should persist an expensive ``df`` first.
+    read more than once (a count with coarse quantiles, a per-range count when
+    there are several ranges, and a finer quantile pass beyond 64 ranges), so
+    callers should persist an expensive ``df`` first.
     """
-    n = df.count()
+    # One pass gives the row count and a coarse quantile grid; a finer grid is
+    # only computed when more ranges than the coarse one offers are needed.
+    grid = [i / _GRID for i in range(1, _GRID)]
+    n, coarse = df.agg(F.count(F.lit(1)), F.percentile_approx(order_col, grid, 10_000)).first()
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     by_size = math.ceil(n / max(1, rows_per_bucket))
     by_cores = min(parallelism, n // max(1, min_rows_per_bucket))
     buckets = min(max_buckets, max(1, by_size, by_cores))
-    bounds = _bucket_bounds(df, order_col, buckets) if buckets > 1 else []
+    if buckets <= 1 or not coarse:
+        bounds = []
+    elif buckets <= _GRID:
+        picks = {round(j * _GRID / buckets) for j in range(1, buckets)}
+        bounds = sorted({float(coarse[p - 1]) for p in picks if 0 < p < _GRID})
+    else:
+        bounds = _bucket_bounds(df, order_col, buckets)
     if not bounds:
         tagged = df.withColumn(_BUCKET, F.lit(0))
         offset: Column = F.lit(0).cast("long")

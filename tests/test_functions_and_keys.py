@@ -85,3 +85,9 @@ def test_dense_keys_survive_keys_that_share_a_double(spark):
     df = spark.range(0, 3000).select((F.lit(2**60) + F.col("id") * 3).alias("k"))
     got = _keys(assign_dense_keys(df, "k", "sk", key_type="long", rows_per_bucket=100))
     assert got == {2**60 + i * 3: i + 1 for i in range(3000)}
+
+
+def test_dense_keys_with_more_ranges_than_the_coarse_grid(spark):
+    df = spark.range(0, 3000).select((F.col("id") * 7 + 11).alias("k"))
+    got = _keys(assign_dense_keys(df, "k", "sk", rows_per_bucket=10))
+    assert got == {i * 7 + 11: i + 1 for i in range(3000)}
