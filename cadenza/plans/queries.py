@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cadenza.operators import calendar, checks, dimensions, facts, reports, scd2
 from cadenza.plans import incremental, refresh
 from cadenza.plans.model import build_dimensions, judge_all_plays
 from cadenza.schemas import CALENDAR_DAYS, CALENDAR_START, DEFAULT_HORIZON, conform
-from cadenza.session import scratch_dir
+from cadenza.session import checkpoint_root, scratch_dir
 from cadenza.sources.raw import read_sources
 from cadenza.sources.warehouse import Warehouse
 from cadenza.streaming import feeds
@@ -81,10 +80,16 @@ def active_validity_windows(spark: SparkSession, source_root: str) -> DataFrame:
 # -- facts -------------------------------------------------------------------
 
 def _judged(spark: SparkSession, source_root: str):
-    """Sources, the track dimension and the judged plays (persisted: keying reads them several times)."""
+    """Sources, the track dimension and the judged plays.
+
+    Keying reads the judged plays several times, so they are written once to
+    the shared checkpoint folder (a reliable checkpoint: it survives executor
+    loss and, unlike a cache, is not silently shared with later jobs).
+    """
+    checkpoint_root(spark)
     src = read_sources(spark, source_root)
-    _, dim_track, dim_user, _ = build_dimensions(src, DEFAULT_HORIZON)
-    judged = judge_all_plays(src, dim_user, dim_track, DEFAULT_HORIZON).persist(StorageLevel.MEMORY_AND_DISK)
+    _, dim_track, dim_user, _ = build_dimensions(src, DEFAULT_HORIZON, persist=False)
+    judged = judge_all_plays(src, dim_user, dim_track, DEFAULT_HORIZON).checkpoint()
     return src, dim_track, judged
 
 
