@@ -278,3 +278,23 @@ def test_command_line_refresh_and_report(spark, data_root, capsys):
     expected = queries.top_artists_by_hours(spark, f"{data_root}/sf0.001")
     assert _rows(written) == _rows(expected)
     assert "fact_streams" in capsys.readouterr().out
+
+
+def test_command_line_incremental_loads(spark, small):
+    from cadenza.__main__ import run
+
+    root = tempfile.mkdtemp(prefix="cli-inc-", dir=spark.conf.get("spark.checkpoint.dir"))
+    cutoff = dt.datetime(2025, 7, 1)
+    early = small.replace(plays=small.plays.where(F.col("ingested_at") < cutoff))
+    small.plays.where(F.col("ingested_at") >= cutoff).write.parquet(f"{root}/late-plays")
+    small.region_changes.write.parquet(f"{root}/changes")
+    wh = Warehouse(spark, f"{root}/wh")
+    refresh.refresh_warehouse(spark, early, wh)
+    run(spark, ["load-plays", "--plays", f"{root}/late-plays", "--warehouse", wh.root, "--tag", "late"])
+    run(spark, ["merge-changes", "--changes", f"{root}/changes", "--warehouse", wh.root, "--tag", "again"])
+    after = Warehouse(spark, wh.root)
+    assert after.has_tag("late") and after.has_tag("again")
+    model = build_model(spark, small)
+    cols = [c for c in columns("fact_streams") if c != "stream_sk"]
+    assert _rows(after.read("fact_streams"), cols) == _rows(model.fact_streams, cols)
+    model.release()
