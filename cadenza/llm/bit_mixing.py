@@ -64,7 +64,7 @@ def count_bits(words: list[bytes], counts: np.ndarray) -> None:
     table, sizes, _ = spans_of(words)
     for _, bit, slots in bits_of(table, sizes):
         for k in range(len(ORDERS)):
-            counts[k] += np.bincount(slots[:, k] * 2 + bit, minlength=2 << SLOT_BITS).reshape(-1, 2)
+            np.add.at(counts[k].reshape(-1), slots[:, k] * 2 + bit, np.float32(1))
 
 
 def no_counts() -> np.ndarray:
