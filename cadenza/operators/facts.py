@@ -23,6 +23,7 @@ Scale notes:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -30,14 +31,14 @@ from cadenza.functions.dates import date_key, play_date
 from cadenza.operators.surrogate import assign_dense_keys
 from cadenza.schemas import DEFAULT_HORIZON
 
-_PLAY_FIELDS = ["user_no", "track_no", "played_at", "listened_seconds", "was_skipped", "device_type", "ingested_at"]
+PLAY_FIELDS = ["user_no", "track_no", "played_at", "listened_seconds", "was_skipped", "device_type", "ingested_at"]
 
 
-def distinct_plays(plays: DataFrame) -> DataFrame:
-    """One row per ``play_id``: its earliest-ingested copy, plus ``copies`` (rows seen)."""
-    first = F.min_by(F.struct(*_PLAY_FIELDS), F.col("ingested_at"))
+def distinct_plays(plays: DataFrame, fields: Sequence[str] = PLAY_FIELDS) -> DataFrame:
+    """One row per ``play_id``: ``fields`` of its earliest-ingested copy, plus ``copies`` (rows seen)."""
+    first = F.min_by(F.struct(*fields), F.col("ingested_at"))
     merged = plays.groupBy("play_id").agg(first.alias("_p"), F.count(F.lit(1)).alias("copies"))
-    return merged.select("play_id", *[F.col(f"_p.{c}").alias(c) for c in _PLAY_FIELDS], "copies")
+    return merged.select("play_id", *[F.col(f"_p.{c}").alias(c) for c in fields], "copies")
 
 
 def version_index(dim_user: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def reconcile(judged: DataFrame) -> DataFrame:
     """One-row reconciliation of the plays feed with the load."""
     rejected = ~F.col("is_fact")
     return judged.agg(
-        F.sum("copies").cast("long").alias("input_rows"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("input_rows"),
         F.count(F.lit(1)).alias("distinct_plays"),
         F.count_if(F.col("is_fact")).alias("facts"),
         F.count_if(rejected).alias("rejected"),

@@ -20,6 +20,7 @@ Plan shape, chosen for very large fact tables:
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -44,6 +45,17 @@ def week_days(dim_date: DataFrame, as_of: dt.date | None) -> DataFrame:
     return dim_date.where((F.col("week") == week) & (F.col("year") == year)).select("date_sk")
 
 
+def played_in_period(played_at: Column, as_of: dt.date) -> Column:
+    """Whether a play falls into the report week of ``as_of``, as ranges of time that a file scan can use."""
+    first = dt.date(as_of.year, 1, 1)
+    days = [first + dt.timedelta(n) for n in range(366)]
+    days = [d for d in days if d.year == as_of.year and d.isocalendar().week == as_of.isocalendar().week]
+    starts = [d for d in days if d - dt.timedelta(1) not in days]
+    ends = [d + dt.timedelta(1) for d in days if d + dt.timedelta(1) not in days]
+    at = lambda d: F.lit(d.isoformat()).cast("timestamp_ntz")
+    return reduce(Column.__or__, [(played_at >= at(a)) & (played_at < at(b)) for a, b in zip(starts, ends)])
+
+
 def current_versions(dim_user: DataFrame) -> DataFrame:
     """The current version of each listener."""
     return dim_user.where(F.col("is_current"))
@@ -129,48 +141,19 @@ def top_artists_weekly_history(
     )
 
 
-# Facts of the report week above which the approximate report samples.
-APPROX_SAMPLE_ROWS = 20_000_000
-_SAMPLE_SLOTS = 1 << 20
-
+def signup_cohort_retention(listeners: DataFrame, facts: DataFrame, horizon: dt.date) -> DataFrame:
+    """Active listeners of each month's signups, for every month from signup through ``horizon``.
 
-def approx_top_artists_by_hours(
-    facts: DataFrame,
-    dim_date: DataFrame,
-    dim_track: DataFrame,
-    dim_artist: DataFrame,
-    dim_user: DataFrame,
-    as_of: dt.date | None = None,
-    k: int = DEFAULT_K,
-    *,
-    sample_rows: int = APPROX_SAMPLE_ROWS,
-    sample_by: str = "stream_sk",
-) -> DataFrame:
-    """Approximate weekly top artists per region with work bounded by ``sample_rows``.
-
-    When the week holds at most ``sample_rows`` facts the result is exact.
-    Above that, facts are kept by a hash of ``sample_by`` (a unique fact
-    column, ``stream_sk`` by default) at the rate
-    ``sample_rows / n`` (the same facts on every run), group sums are scaled
-    back up by the rate, and artists are ranked by those estimates. The
-    relative error of a group's estimate shrinks with the number of its plays
-    (roughly ``1 / sqrt(rate * plays)``), so the heavy groups near the top of
-    each region -- the ones the cut decides between -- are estimated far more
-    tightly than the light tail; only ranks near the cut may differ from the
-    exact report. ``ranking`` is the dense rank of the estimate.
+    ``facts`` has ``user_no`` and ``play_date``. A listener counts once a month.
     """
-    week = facts.join(F.broadcast(week_days(dim_date, as_of)), "date_sk", "left_semi")
-    n = week.count()
-    rate = 1.0 if n <= sample_rows else sample_rows / n
-    if rate < 1.0:
-        slot = F.pmod(F.xxhash64(sample_by), F.lit(_SAMPLE_SLOTS))
-        week = week.where(slot < F.lit(int(rate * _SAMPLE_SLOTS)))
-        rate = int(rate * _SAMPLE_SLOTS) / _SAMPLE_SLOTS
-    sums = seconds_by_artist_region(week, dim_track, dim_artist, dim_user, current_only=True)
-    if rate < 1.0:
-        sums = sums.withColumn("seconds", F.col("seconds") / F.lit(rate))
-    return (
-        rank_top_k(sums, ["region"], k)
-        .select("artist_name", "region", seconds_to_hours("seconds").alias("total_hours"), "ranking")
-        .orderBy("region", "ranking", "artist_name")
-    )
+    last = F.lit(horizon.replace(day=1))
+    month = lambda c: F.trunc(c, "month").alias("cohort_month")
+    cohorts = listeners.select("user_no", month("signup_date")).where(F.col("cohort_month") <= last)
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("listeners"))
+    months = F.sequence(F.lit(0), F.months_between(last, "cohort_month").cast("int"))
+    grid = sizes.select("cohort_month", F.explode(months).alias("months_since_signup"), "listeners")
+    played = facts.select("user_no", F.trunc("play_date", "month").alias("played")).distinct().join(cohorts, "user_no")
+    since = F.months_between("played", "cohort_month").cast("int").alias("months_since_signup")
+    active = played.groupBy("cohort_month", since).agg(F.count("*").alias("active"))
+    found = grid.join(active, ["cohort_month", "months_since_signup"], "left").fillna(0, ["active"])
+    return found.select("cohort_month", "months_since_signup", "listeners", "active", (F.col("active") / F.col("listeners")).alias("retention"))

@@ -2,8 +2,8 @@
 
 ``row_number()`` over an unpartitioned window sends every row to one task,
 and ``monotonically_increasing_id`` is neither dense nor stable. Instead the
-ordering column is cut into ranges whose bounds come from an approximate
-quantile pass; each row's range is a deterministic function of its value, so
+ordering column is cut into ranges whose bounds come from a small sample,
+chosen by a hash of the keys; each row's range is a deterministic function of its value, so
 the per-range counts and the numbering agree however Spark partitions,
 retries or recomputes the work. Each range is numbered by its own window
 task, offset by the prefix sum of the counts of the ranges below it.
@@ -24,17 +24,25 @@ ROWS_PER_BUCKET = 4_000_000
 MIN_ROWS_PER_BUCKET = 50_000
 MAX_BUCKETS = 65_536
 
+# Keys sampled for each range, about. Bounds only balance the ranges; exact counts follow.
+SAMPLED_PER_BUCKET = 40
+
+_BUCKET = 4_000_000
+MIN_ROWS_PER_BUCKET = 50_000
+MAX_BUCKETS = 65_536
+
 _GRID = 64
 _BUCKET = "__key_bucket"
 _AS_DOUBLE = "__key_as_double"
 
 
-def _bucket_bounds(df: DataFrame, order_col: str, buckets: int) -> list[float]:
-    fractions = [i / buckets for i in range(1, buckets)]
-    # Rank error of the bounds stays a small share of a range's rows.
-    accuracy = max(10_000, 20 * buckets)
-    bounds = df.agg(F.percentile_approx(order_col, fractions, accuracy)).first()[0] or []
-    return sorted({float(b) for b in bounds if b is not None})
+def _bucket_bounds(df: DataFrame, order_col: str, rows: int, buckets: int) -> list[float]:
+    """Bounds between ranges, from about ``SAMPLED_PER_BUCKET`` keys for each."""
+    slots = 1 << 40
+    share = min(1.0, SAMPLED_PER_BUCKET * buckets / rows)
+    chosen = df.where(F.pmod(F.xxhash64(order_col), F.lit(slots)) < int(share * slots))
+    keys = sorted(r[0] for r in chosen.select(F.col(order_col).cast("double")).toLocalIterator())
+    return sorted({keys[i * len(keys) // buckets] for i in range(1, buckets)}) if keys else []
 
 
 def _bucketed(df: DataFrame, order_col: str, bounds: list[float]) -> DataFrame:
@@ -64,25 +72,15 @@ def assign_dense_keys(
 
     ``order_col`` must be unique and non-null. The key of a row depends only
     on the set of ``order_col`` values, never on partitioning. The input is
-    read more than once (a count with coarse quantiles, a per-range count when
-    there are several ranges, and a finer quantile pass beyond 64 ranges), so
-    callers should persist an expensive ``df`` first.
+    read more than once (a count and, when there are several ranges, a sample and
+    a count of each), so callers should persist an expensive ``df`` first.
     """
-    # One pass gives the row count and a coarse quantile grid; a finer grid is
-    # only computed when more ranges than the coarse one offers are needed.
-    grid = [i / _GRID for i in range(1, _GRID)]
-    n, coarse = df.agg(F.count(F.lit(1)), F.percentile_approx(order_col, grid, 10_000)).first()
+    n = df.count()
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     by_size = math.ceil(n / max(1, rows_per_bucket))
     by_cores = min(parallelism, n // max(1, min_rows_per_bucket))
     buckets = min(max_buckets, max(1, by_size, by_cores))
-    if buckets <= 1 or not coarse:
-        bounds = []
-    elif buckets <= _GRID:
-        picks = {round(j * _GRID / buckets) for j in range(1, buckets)}
-        bounds = sorted({float(coarse[p - 1]) for p in picks if 0 < p < _GRID})
-    else:
-        bounds = _bucket_bounds(df, order_col, buckets)
+    bounds = _bucket_bounds(df, order_col, n, buckets) if buckets > 1 else []
     if not bounds:
         tagged = df.withColumn(_BUCKET, F.lit(0))
         offset: Column = F.lit(0).cast("long")

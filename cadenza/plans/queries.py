@@ -79,47 +79,52 @@ def active_validity_windows(spark: SparkSession, source_root: str) -> DataFrame:
 
 # -- facts -------------------------------------------------------------------
 
+def _judged_once(spark: SparkSession, source_root: str):
+    """The track dimension and the judged plays, for jobs that read these once."""
+    src = read_sources(spark, source_root)
+    _, dim_track, dim_user, _ = build_dimensions(src, DEFAULT_HORIZON, persist=False)
+    return dim_track, judge_all_plays(src, dim_user, dim_track, DEFAULT_HORIZON)
+
+
 def _judged(spark: SparkSession, source_root: str):
-    """Sources, the track dimension and the judged plays.
+    """The track dimension and the judged plays.
 
     Keying reads the judged plays several times, so they are written once to
     the shared checkpoint folder (a reliable checkpoint: it survives executor
     loss and, unlike a cache, is not silently shared with later jobs).
     """
     checkpoint_root(spark)
-    src = read_sources(spark, source_root)
-    _, dim_track, dim_user, _ = build_dimensions(src, DEFAULT_HORIZON, persist=False)
-    judged = judge_all_plays(src, dim_user, dim_track, DEFAULT_HORIZON).checkpoint()
-    return src, dim_track, judged
+    dim_track, judged = _judged_once(spark, source_root)
+    return dim_track, judged.checkpoint()
 
 
 def build_fact_streams(spark: SparkSession, source_root: str) -> DataFrame:
-    _, _, judged = _judged(spark, source_root)
+    _, judged = _judged(spark, source_root)
     return conform(facts.fact_rows(judged), "fact_streams")
 
 
 def rejected_plays(spark: SparkSession, source_root: str) -> DataFrame:
     """Write the quarantine of plays that cannot load and return it as stored."""
-    _, _, judged = _judged(spark, source_root)
+    _, judged = _judged_once(spark, source_root)
     store = Warehouse(spark, scratch_dir(spark, "quarantine"))
     store.commit(replace={"rejected_plays": facts.rejected_rows(judged)}, tag="quarantine")
     return store.read("rejected_plays")
 
 
 def play_reconciliation(spark: SparkSession, source_root: str) -> DataFrame:
-    _, _, judged = _judged(spark, source_root)
+    _, judged = _judged_once(spark, source_root)
     return facts.reconcile(judged)
 
 
 def listen_time_violations(spark: SparkSession, source_root: str) -> DataFrame:
-    _, dim_track, judged = _judged(spark, source_root)
+    dim_track, judged = _judged(spark, source_root)
     return checks.listen_time_violations(facts.fact_rows(judged), dim_track)
 
 
 def fact_dates_outside_calendar(spark: SparkSession, source_root: str) -> DataFrame:
-    _, _, judged = _judged(spark, source_root)
+    _, judged = _judged_once(spark, source_root)
     default_calendar = calendar.build_dim_date(spark, CALENDAR_START, CALENDAR_DAYS)
-    return checks.dates_outside_calendar(facts.fact_rows(judged), default_calendar)
+    return checks.dates_outside_calendar(judged.where("is_fact"), default_calendar)
 
 
 # -- checks on raw sources ---------------------------------------------------
@@ -149,29 +154,33 @@ def scd2_integrity(spark: SparkSession, source_root: str) -> DataFrame:
 
 # -- reports -----------------------------------------------------------------
 
-def _report_inputs(spark: SparkSession, source_root: str):
-    """Facts (unkeyed: the report never reads ``stream_sk``) and the dimensions it joins."""
+REPORT_FIELDS = ["user_no", "track_no", "played_at", "listened_seconds"]
+
+
+def _report_inputs(spark: SparkSession, source_root: str, as_of: dt.date | None = None):
+    """Facts (unkeyed: the report never reads ``stream_sk``) and the dimensions it joins.
+
+    With ``as_of``, plays of other weeks are left out before copies are merged;
+    copies of a play differ only in when they arrived.
+    """
     src = read_sources(spark, source_root)
+    plays = src.plays if as_of is None else src.plays.where(reports.played_in_period(F.col("played_at"), as_of))
     # Not persisted: the result is returned lazily, so nothing could release it.
     dim_artist, dim_track, dim_user, _ = build_dimensions(src, DEFAULT_HORIZON, persist=False)
-    fact_rows = judge_all_plays(src, dim_user, dim_track, DEFAULT_HORIZON).where(F.col("is_fact"))
+    merged = facts.distinct_plays(plays, REPORT_FIELDS)
+    judged = facts.judge_plays(merged, facts.version_index(dim_user), dimensions.track_keys(dim_track), DEFAULT_HORIZON)
+    fact_rows = judged.where("is_fact")
     dim_date = calendar.calendar_through(spark, DEFAULT_HORIZON)
     return fact_rows, dim_date, dim_track, dim_artist, dim_user
 
 
 def top_artists_by_hours(spark: SparkSession, source_root: str) -> DataFrame:
-    return reports.top_artists_by_hours(*_report_inputs(spark, source_root), REPORT_DATE, REPORT_K)
+    return reports.top_artists_by_hours(*_report_inputs(spark, source_root, REPORT_DATE), REPORT_DATE, REPORT_K)
 
 
 def top_artists_by_play_region(spark: SparkSession, source_root: str) -> DataFrame:
     return reports.top_artists_by_hours(
-        *_report_inputs(spark, source_root), REPORT_DATE, REPORT_K, current_only=False
-    )
-
-
-def approx_top_artists_by_hours(spark: SparkSession, source_root: str) -> DataFrame:
-    return reports.approx_top_artists_by_hours(
-        *_report_inputs(spark, source_root), REPORT_DATE, REPORT_K, sample_by="play_id"
+        *_report_inputs(spark, source_root, REPORT_DATE), REPORT_DATE, REPORT_K, current_only=False
     )
 
 
@@ -179,6 +188,13 @@ def top_artists_weekly_history(spark: SparkSession, source_root: str) -> DataFra
     return reports.top_artists_weekly_history(*_report_inputs(spark, source_root), REPORT_K)
 
 
+def signup_cohort_retention(spark: SparkSession, source_root: str) -> DataFrame:
+    """Of the listeners who signed up in a month, how many play songs in each later month."""
+    src = read_sources(spark, source_root)
+    _, judged = _judged_once(spark, source_root)
+    return reports.signup_cohort_retention(src.listeners, judged.where("is_fact"), DEFAULT_HORIZON)
+
+
 # -- stored warehouse --------------------------------------------------------
 
 def refresh_warehouse(spark: SparkSession, source_root: str) -> DataFrame:
@@ -188,6 +204,28 @@ def refresh_warehouse(spark: SparkSession, source_root: str) -> DataFrame:
     return refresh.refresh_warehouse(spark, src, warehouse)
 
 
+LISTENING_BY_QUARTER = """
+    SELECT d.year, d.quarter, t.genre, u.country,
+           sum(f.play_count) AS plays,
+           count(DISTINCT u.user_id) AS listeners,
+           sum(f.listened_seconds) AS seconds,
+           count_if(f.was_skipped) / nullif(count(f.was_skipped), 0) AS skip_share
+    FROM fact_streams f
+    JOIN dim_date d ON d.date_sk = f.date_sk
+    JOIN dim_track t ON t.track_sk = f.track_sk
+    JOIN dim_user u ON u.user_sk = f.user_sk
+    GROUP BY d.year, d.quarter, t.genre, u.country
+"""
+
+
+def listening_by_quarter(spark: SparkSession, source_root: str) -> DataFrame:
+    """Listening and skipping per quarter, genre and country, asked in SQL of the stored tables."""
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    refresh.refresh_warehouse(spark, read_sources(spark, source_root), warehouse)
+    warehouse.register_views()
+    return spark.sql(LISTENING_BY_QUARTER)
+
+
 def _merged_changes_warehouse(spark: SparkSession, source_root: str) -> Warehouse:
     """Warehouse loaded with changes recorded before the cut-off, then merged with the rest."""
     src = read_sources(spark, source_root)
@@ -201,7 +239,14 @@ def _merged_changes_warehouse(spark: SparkSession, source_root: str) -> Warehous
 
 
 def apply_region_changes(spark: SparkSession, source_root: str) -> DataFrame:
-    return _merged_changes_warehouse(spark, source_root).read("dim_user")
+    """The user dimension stored with changes recorded before the cut-off, then merged with the rest."""
+    src = read_sources(spark, source_root)
+    recorded = F.col("recorded_at")
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    first = scd2.build_dim_user(src.listeners, src.region_changes.where(recorded < CHANGES_CUTOFF), DEFAULT_HORIZON)
+    warehouse.commit(replace={"dim_user": first}, tag="first-load")
+    incremental.merge_region_changes(warehouse, src.region_changes.where(recorded >= CHANGES_CUTOFF), tag="changes-after-cutoff")
+    return warehouse.read("dim_user")
 
 
 def repoint_facts_after_changes(spark: SparkSession, source_root: str) -> DataFrame:

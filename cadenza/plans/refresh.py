@@ -3,13 +3,14 @@
 Order of work:
 
 1. read the sources with their declared schemas;
-2. build every table lazily (:func:`cadenza.plans.model.build_model`), with
+2. check the keys of the artist, track, listener and region-change feeds;
+3. build every table lazily (:func:`cadenza.plans.model.build_model`), with
    the calendar extended through the load horizon so every fact day has a
    calendar row;
-3. check every table's key (unique, non-NULL) and dim_user's required
+4. check every table's key (unique, non-NULL) and dim_user's required
    validity columns; any violation raises :class:`LoadCheckError` and nothing
    is written;
-4. write all tables and commit them together (see
+5. write all tables and commit them together (see
    :class:`cadenza.sources.warehouse.Warehouse`): a stopped or failed run
    leaves the previous state, and a rerun gives the same tables because every
    key is a deterministic function of the sources.
@@ -24,9 +25,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from cadenza.operators import checks
-from cadenza.plans.model import Model, build_model
-from cadenza.schemas import DEFAULT_HORIZON, DIM_USER_REQUIRED, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
+from cadenza.operators import calendar, checks
+from cadenza.plans.model import Model, build_dimensions, build_model
+from cadenza.schemas import DEFAULT_HORIZON, DIM_USER_REQUIRED, REPORT_TABLES, SOURCE_KEYS, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
 from cadenza.sources.literal import literal_frame
 from cadenza.sources.raw import Sources, read_sources
 from cadenza.sources.warehouse import Warehouse
@@ -42,10 +43,16 @@ def blocking_violations(tables: dict[str, DataFrame], dim_user: DataFrame) -> tu
     return keys, nulls
 
 
-def enforce(keys: DataFrame, nulls: DataFrame) -> None:
+def source_violations(sources: Sources) -> DataFrame:
+    """Repeated or missing keys of the feeds in which a key must not repeat (a play may arrive twice)."""
+    feeds = {name: (getattr(sources, name), key) for name, key in SOURCE_KEYS.items() if name != "plays"}
+    return checks.all_key_violations(feeds)
+
+
+def enforce(keys: DataFrame, nulls: DataFrame | None = None) -> None:
     """Raise :class:`LoadCheckError` when either check found anything."""
     bad_keys = keys.limit(20).collect()
-    bad_nulls = [r for r in nulls.collect() if r["null_rows"]]
+    bad_nulls = [r for r in nulls.collect() if r["null_rows"]] if nulls is not None else []
     if bad_keys or bad_nulls:
         detail = [f"{r['table_name']}.{r['key_value']} x{r['rows']}" for r in bad_keys]
         detail += [f"{r['column_name']} NULL x{r['null_rows']}" for r in bad_nulls]
@@ -85,6 +92,7 @@ def refresh_warehouse(
     partition_facts: bool = False,
 ) -> DataFrame:
     """Rebuild, check and replace the warehouse; returns the load summary."""
+    enforce(source_violations(sources))
     model = build_model(spark, sources, horizon=horizon)
     try:
         tables = model_tables(model)
@@ -93,6 +101,8 @@ def refresh_warehouse(
             replace={**tables, "play_ledger": play_ledger(model.fact_streams, model.rejected_plays)},
             tag="refresh",
             partition_by={"fact_streams": ["date_sk"] if partition_facts else []},
+            drop=REPORT_TABLES,
+            forget_tags=True,
         )
     finally:
         model.release()
@@ -103,15 +113,17 @@ def initialize_dimensions(
     spark: SparkSession, sources: Sources, warehouse: Warehouse, *, horizon: dt.date = DEFAULT_HORIZON
 ) -> int:
     """Store checked dimensions with empty fact, quarantine and ledger tables (for feed-driven loads)."""
-    model = build_model(spark, sources, horizon=horizon)
+    enforce(source_violations(sources))
+    dim_artist, dim_track, dim_user, _ = build_dimensions(sources, horizon)
     try:
-        dims = {name: df for name, df in model_tables(model).items() if name.startswith("dim_")}
-        keys = checks.all_key_violations({name: (df, WAREHOUSE_KEYS[name]) for name, df in dims.items()})
-        enforce(keys, checks.not_null_violations(model.dim_user, DIM_USER_REQUIRED))
+        dim_date = calendar.calendar_through(spark, horizon)
+        dims = {"dim_date": dim_date, "dim_artist": dim_artist, "dim_track": dim_track, "dim_user": dim_user}
+        enforce(*blocking_violations(dims, dim_user))
         empty = {name: literal_frame(spark, [], WAREHOUSE_SCHEMAS[name]) for name in EMPTY_AT_START}
-        return warehouse.commit(replace={**dims, **empty}, tag="dimensions")
+        return warehouse.commit(replace={**dims, **empty}, tag="dimensions", drop=REPORT_TABLES, forget_tags=True)
     finally:
-        model.release()
+        for df in (dim_artist, dim_track, dim_user):
+            df.unpersist()
 
 
 def load_summary(warehouse: Warehouse) -> DataFrame:

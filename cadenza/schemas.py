@@ -142,8 +142,10 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
         ("after_horizon", T.BooleanType(), True),
         ("no_version", T.BooleanType(), True),
     ),
-    # Sums of listened seconds of one report week, kept by the streaming report.
+    # Sums of listened seconds of the report week, kept by the streaming report.
     "weekly_artist_seconds": _struct(
+        ("year", T.IntegerType(), True),
+        ("week", T.IntegerType(), True),
         ("artist_name", T.StringType(), True),
         ("region", T.StringType(), True),
         ("seconds", T.LongType(), True),
@@ -173,6 +175,9 @@ WAREHOUSE_KEYS: dict[str, str] = {
     "play_ledger": "play_id",
 }
 
+# Tables of the live report; they follow from the facts and are dropped when stored facts change.
+REPORT_TABLES = ("weekly_artist_seconds", "weekly_top_artists")
+
 # Columns of dim_user that the table declares NOT NULL.
 DIM_USER_REQUIRED = ("valid_from", "valid_to", "is_current")
 

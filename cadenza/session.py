@@ -24,23 +24,22 @@ DEFAULT_CONF = {
 }
 
 
-def cluster_conf(input_bytes: int, executors: int, cores_per_executor: int, *, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+def cluster_conf(input_bytes: int, executors: int, cores_per_executor: int, *, split_bytes: int = 1 << 30, partition_bytes: int = 2 << 30) -> dict[str, str]:
     """Settings sized for a cluster run over ``input_bytes`` of raw feeds.
 
-    * file splits of ``target_partition_bytes`` so a scan task's share fits
-      comfortably in one core's slice of executor memory;
-    * enough shuffle partitions that each holds about that much data before
-      adaptive execution coalesces small ones (never fewer than two waves of
-      tasks over all cores);
+    * file splits of ``split_bytes`` and shuffle partitions of
+      ``partition_bytes``: map tasks times partitions is the number of blocks a
+      shuffle moves, so both must stay in the tens of thousands at 100 TB
+      (never fewer than two waves of tasks over all cores);
     * skew splitting for partitions five times the median and over 256 MB,
       which covers a track holding a tenth of all plays.
     """
     cores = max(1, executors * cores_per_executor)
-    shuffle_partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    shuffle_partitions = max(2 * cores, -(-input_bytes // partition_bytes))
     return {
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 << 20),
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",

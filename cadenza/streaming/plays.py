@@ -19,7 +19,9 @@ executor memory.
 
 The live report keeps the report week's (artist, region) sums as a small
 table; each batch folds its own pre-aggregated contribution into it and
-replaces the ranked report, so no batch re-reads earlier facts.
+replaces the ranked report. Stored facts are read only when the sums are
+missing: at the start, after a refresh or a merge of region changes, and when
+another week is reported.
 """
 
 from __future__ import annotations
@@ -39,26 +41,27 @@ from cadenza.streaming import feeds
 
 def weekly_report_update(warehouse: Warehouse, as_of: dt.date, k: int):
     """``extra`` hook of :func:`load_plays` that keeps the report of ``as_of``'s week current."""
+    number, year = reports.reporting_period(as_of)
+
+    def sums_of(fact_rows: DataFrame) -> DataFrame:
+        week = fact_rows.join(F.broadcast(reports.week_days(warehouse.read("dim_date"), as_of)), "date_sk", "left_semi")
+        dims = (warehouse.read(name) for name in ("dim_track", "dim_artist", "dim_user"))
+        sums = reports.seconds_by_artist_region(week, *dims, current_only=True)
+        return sums.select("artist_name", "region", F.col("seconds").cast("long"))
 
     def update(new_facts: DataFrame) -> dict[str, DataFrame]:
-        week = new_facts.join(F.broadcast(reports.week_days(warehouse.read("dim_date"), as_of)), "date_sk", "left_semi")
-        contribution = reports.seconds_by_artist_region(
-            week,
-            warehouse.read("dim_track"),
-            warehouse.read("dim_artist"),
-            warehouse.read("dim_user"),
-            current_only=True,
-        )
-        sums = (
-            warehouse.read("weekly_artist_seconds")
-            .unionByName(contribution.select("artist_name", "region", F.col("seconds").cast("long")))
-            .groupBy("artist_name", "region")
-            .agg(F.sum("seconds").alias("seconds"))
-        )
+        stored = warehouse.read("weekly_artist_seconds").where((F.col("week") == number) & (F.col("year") == year))
+        if not warehouse.has_table("weekly_artist_seconds") or not stored.take(1):
+            # A new week, or stored facts have changed: start from the facts loaded so far.
+            earlier = sums_of(warehouse.read("fact_streams"))
+        else:
+            earlier = stored.drop("year", "week")
+        sums = earlier.unionByName(sums_of(new_facts)).groupBy("artist_name", "region").agg(F.sum("seconds").alias("seconds"))
         report = reports.rank_top_k(sums, ["region"], k).select(
             "artist_name", "region", seconds_to_hours("seconds").alias("total_hours"), "ranking"
         )
-        return {"weekly_artist_seconds": sums, "weekly_top_artists": report}
+        dated = sums.withColumns({"year": year, "week": number})
+        return {"weekly_artist_seconds": dated, "weekly_top_artists": report}
 
     return update
 

@@ -265,7 +265,7 @@ def test_cluster_settings_scale_with_input():
     small_conf = cluster_conf(10 << 30, executors=10, cores_per_executor=4)
     big_conf = cluster_conf(100 << 40, executors=1000, cores_per_executor=8)
     assert int(small_conf["spark.sql.shuffle.partitions"]) == 80
-    assert int(big_conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert int(big_conf["spark.sql.shuffle.partitions"]) == (100 << 40) // (2 << 30)
 
 
 def test_command_line_refresh_and_report(spark, data_root, capsys):
