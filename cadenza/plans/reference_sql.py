@@ -480,6 +480,44 @@ FROM new_fact_streams
 )
 
 
+LISTENING_BY_QUARTER = _with(
+    [*WAREHOUSE_CTES, _calendar(1461)],
+    """
+SELECT c.year, CAST(quarter(c.d) AS INTEGER) AS quarter, t.genre, u.country,
+       CAST(count(*) AS BIGINT) AS plays, count(DISTINCT u.user_id) AS listeners,
+       CAST(sum(f.listened_seconds) AS BIGINT) AS seconds,
+       avg(CASE WHEN f.was_skipped THEN 1.0 WHEN NOT f.was_skipped THEN 0.0 END) AS skip_share
+FROM fact_streams f JOIN calendar c USING (date_sk) JOIN dim_track t USING (track_sk) JOIN dim_user u USING (user_sk)
+GROUP BY ALL
+""",
+)
+
+# Every cohort with every month up to 2025-12; the active ones are looked up month by month.
+SIGNUP_COHORT_RETENTION = _with(
+    [
+        *WAREHOUSE_CTES,
+        """
+cohorts AS (
+  SELECT date_trunc('month', signup_date)::DATE AS cohort_month, count(*) AS listeners
+  FROM listeners WHERE signup_date < DATE '2026-01-01' GROUP BY 1
+),
+active_months AS (
+  SELECT DISTINCT date_trunc('month', u.signup_date)::DATE AS cohort_month, u.user_id,
+         (f.date_sk // 10000) * 12 + (f.date_sk // 100) % 100 AS month_no
+  FROM fact_streams f JOIN dim_user u USING (user_sk)
+)""",
+    ],
+    """
+SELECT c.cohort_month, CAST(m.i AS INTEGER) AS months_since_signup, c.listeners, count(a.user_id) AS active,
+       count(a.user_id) / c.listeners AS retention
+FROM cohorts c JOIN range(0, 2000) m(i) ON year(c.cohort_month) * 12 + month(c.cohort_month) + m.i <= 2025 * 12 + 12
+LEFT JOIN active_months a
+  ON a.cohort_month = c.cohort_month AND a.month_no = year(c.cohort_month) * 12 + month(c.cohort_month) + m.i
+GROUP BY c.cohort_month, m.i, c.listeners
+""",
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL over views named artists, tracks, listeners, region_changes, plays."""
     return {
@@ -501,6 +539,8 @@ def reference_sql() -> dict[str, str]:
         "top_artists_by_hours": TOP_ARTISTS_BY_HOURS,
         "top_artists_by_play_region": TOP_ARTISTS_BY_PLAY_REGION,
         "top_artists_weekly_history": TOP_ARTISTS_WEEKLY_HISTORY,
+        "listening_by_quarter": LISTENING_BY_QUARTER,
+        "signup_cohort_retention": SIGNUP_COHORT_RETENTION,
         "scd2_integrity": SCD2_INTEGRITY,
         "refresh_warehouse": REFRESH_WAREHOUSE,
         "apply_region_changes": APPLY_REGION_CHANGES,

@@ -8,6 +8,8 @@ import pytest
 
 from cadenza.session import build_session
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -20,6 +22,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Spark's Python workers import the library too.
+    os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])
     scratch = tempfile.mkdtemp(prefix="cadenza-tests-")
     session = build_session(
         "local[8]",
