@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 #: Text bytes worked on at once; a longer single text is a slice of its own.
 SLICE_BYTES = 4 << 20
+#: Rows of a slice at most, so that 16 bits number them.
+SLICE_ROWS = 1 << 16
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -18,8 +20,8 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // max_bytes
-    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+    part = np.stack([np.cumsum(sizes, dtype=np.int64) // max_bytes, np.arange(len(sizes)) // SLICE_ROWS])
+    starts = [0, *(np.flatnonzero(np.diff(part).any(axis=0)) + 1).tolist(), batch.num_rows]
     for a, b in zip(starts, starts[1:]):
         yield batch.slice(a, b - a)
 
