@@ -104,11 +104,19 @@ def fact_rows(judged: DataFrame, *, start: int = 1) -> DataFrame:
     )
 
 
+REJECT_REASONS = ["unknown_user", "unknown_track", "after_horizon", "no_version"]
+REJECT_FIELDS = ["play_id", "user_no", "track_no", "play_date", *REJECT_REASONS]
+
+
 def rejected_rows(judged: DataFrame) -> DataFrame:
-    """The quarantine: distinct plays that did not become facts, with their flags."""
-    return judged.where(~F.col("is_fact")).select(
-        "play_id", "user_no", "track_no", "play_date", "unknown_user", "unknown_track", "after_horizon", "no_version"
-    )
+    """The quarantine: distinct plays that did not become facts, with their flags and measures."""
+    return judged.where(~F.col("is_fact")).select(*REJECT_FIELDS, "listened_seconds", "was_skipped", "device_type")
+
+
+def judge_again(rejected: DataFrame, versions: DataFrame, track_keys: DataFrame, horizon: dt.date = DEFAULT_HORIZON) -> DataFrame:
+    """Quarantined plays (see :func:`rejected_rows`) judged against newer dimensions."""
+    plays = rejected.drop(*REJECT_REASONS).withColumnRenamed("play_date", "played_at")
+    return judge_plays(plays, versions, track_keys, horizon)
 
 
 def reconcile(judged: DataFrame) -> DataFrame:

@@ -27,11 +27,6 @@ MAX_BUCKETS = 65_536
 # Keys sampled for each range, about. Bounds only balance the ranges; exact counts follow.
 SAMPLED_PER_BUCKET = 40
 
-_BUCKET = 4_000_000
-MIN_ROWS_PER_BUCKET = 50_000
-MAX_BUCKETS = 65_536
-
-_GRID = 64
 _BUCKET = "__key_bucket"
 _AS_DOUBLE = "__key_as_double"
 

@@ -14,10 +14,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cadenza.operators import calendar, checks, dimensions, facts, reports, scd2
+from cadenza.operators import calendar, checks, codes, dimensions, facts, reports, scd2
 from cadenza.plans import incremental, refresh
 from cadenza.plans.model import build_dimensions, judge_all_plays
-from cadenza.schemas import CALENDAR_DAYS, CALENDAR_START, DEFAULT_HORIZON, conform
+from cadenza.schemas import CALENDAR_DAYS, CALENDAR_START, DEFAULT_HORIZON, SOURCE_SCHEMAS, conform
 from cadenza.session import checkpoint_root, scratch_dir
 from cadenza.sources.raw import read_sources
 from cadenza.sources.warehouse import Warehouse
@@ -33,6 +33,8 @@ WINDOW_HORIZON = dt.date(2023, 6, 30)
 # Incremental scenarios: the warehouse as loaded up to a cut-off, then the rest of the feed.
 CHANGES_CUTOFF = dt.datetime(2025, 1, 1)
 PLAYS_CUTOFF = dt.datetime(2025, 7, 1)
+# Listeners who signed up and tracks released from this day on arrive after their plays.
+LATE_ARRIVALS = dt.date(2025, 1, 1)
 
 
 # -- dimensions --------------------------------------------------------------
@@ -108,7 +110,7 @@ def rejected_plays(spark: SparkSession, source_root: str) -> DataFrame:
     _, judged = _judged_once(spark, source_root)
     store = Warehouse(spark, scratch_dir(spark, "quarantine"))
     store.commit(replace={"rejected_plays": facts.rejected_rows(judged)}, tag="quarantine")
-    return store.read("rejected_plays")
+    return store.read("rejected_plays").select(*facts.REJECT_FIELDS)
 
 
 def play_reconciliation(spark: SparkSession, source_root: str) -> DataFrame:
@@ -141,6 +143,15 @@ def domain_violations(spark: SparkSession, source_root: str) -> DataFrame:
     return checks.domain_violations(src.artists, src.tracks, src.listeners, src.plays)
 
 
+def standardize_codes(spark: SparkSession, source_root: str) -> DataFrame:
+    """Store the five feeds with variant spellings replaced by their codes; returns the mapping."""
+    src = read_sources(spark, source_root)
+    folder = scratch_dir(spark, "standard-feeds")
+    for name in SOURCE_SCHEMAS:
+        codes.standardize(getattr(src, name), name).write.parquet(f"{folder}/{name}.parquet")
+    return codes.code_mapping({name: getattr(src, name) for name in codes.CODED_COLUMNS})
+
+
 def orphan_keys(spark: SparkSession, source_root: str) -> DataFrame:
     src = read_sources(spark, source_root)
     return checks.orphan_keys(src.artists, src.tracks, src.listeners, src.region_changes, src.plays)
@@ -263,6 +274,17 @@ def load_new_plays(spark: SparkSession, source_root: str) -> DataFrame:
     return warehouse.read("fact_streams")
 
 
+def release_rejected_plays(spark: SparkSession, source_root: str) -> DataFrame:
+    """Warehouse loaded without the newest listeners and tracks, which then arrive; what becomes of its quarantine."""
+    src = read_sources(spark, source_root)
+    early_listener = F.col("signup_date") < LATE_ARRIVALS
+    early_track = F.coalesce(F.col("release_date") < LATE_ARRIVALS, F.lit(True))
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    known = src.replace(listeners=src.listeners.where(early_listener), tracks=src.tracks.where(early_track))
+    refresh.refresh_warehouse(spark, known, warehouse)
+    return incremental.release_rejected_plays(warehouse, src.listeners, src.region_changes, src.tracks)
+
+
 # -- streaming ---------------------------------------------------------------
 
 def _feed_location(source_root: str, name: str) -> str:

@@ -518,6 +518,49 @@ GROUP BY c.cohort_month, m.i, c.listeners
 )
 
 
+# Listeners and tracks of 2025 arrive after the plays: what the first load could not make a fact.
+RELEASE_REJECTED_PLAYS = _with(
+    WAREHOUSE_CTES,
+    """
+SELECT j.play_id, j.is_fact AS released,
+       CASE WHEN j.is_fact THEN u.user_id END AS user_id,
+       CASE WHEN j.is_fact THEN u.valid_from END AS valid_from,
+       CASE WHEN j.is_fact THEN t.track_id END AS track_id
+FROM judged_plays j
+LEFT JOIN dim_user u ON u.user_sk = j.user_sk
+LEFT JOIN dim_track t ON t.track_sk = j.track_sk
+WHERE NOT j.is_fact OR u.signup_date >= DATE '2025-01-01' OR coalesce(t.release_date >= DATE '2025-01-01', false)
+""",
+)
+
+
+def _spelling(column: str) -> str:
+    return f"lower(strip_accents(regexp_replace({column}, '[\\s\\p{{Z}}_-]', '', 'g')))"
+
+
+def _mapping(table: str, column: str, codes: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS value,
+       (SELECT code FROM (SELECT unnest([{codes}]) AS code) WHERE {_spelling("code")} = {_spelling(column)}) AS standard_value,
+       count(*) AS rows
+FROM {table} WHERE {column} IS NOT NULL GROUP BY {column}
+"""
+
+
+STANDARDIZE_CODES = "UNION ALL".join(
+    [
+        _mapping("artists", "genre", _GENRES),
+        _mapping("artists", "country", _COUNTRIES),
+        _mapping("tracks", "genre", _GENRES),
+        _mapping("listeners", "country", _COUNTRIES),
+        _mapping("listeners", "region", _REGIONS),
+        _mapping("listeners", "gender", "'M', 'F', 'NB'"),
+        _mapping("region_changes", "region", _REGIONS),
+        _mapping("plays", "device_type", "'mobile', 'desktop', 'tablet', 'smart_tv'"),
+    ]
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL over views named artists, tracks, listeners, region_changes, plays."""
     return {
@@ -546,6 +589,8 @@ def reference_sql() -> dict[str, str]:
         "apply_region_changes": APPLY_REGION_CHANGES,
         "repoint_facts_after_changes": REPOINT_FACTS_AFTER_CHANGES,
         "load_new_plays": LOAD_NEW_PLAYS,
+        "release_rejected_plays": RELEASE_REJECTED_PLAYS,
+        "standardize_codes": STANDARDIZE_CODES,
         # The streamed report ends equal to the batch report over all plays.
         "stream_weekly_top_artists": TOP_ARTISTS_BY_HOURS,
     }

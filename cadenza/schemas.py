@@ -141,6 +141,10 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
         ("unknown_track", T.BooleanType(), True),
         ("after_horizon", T.BooleanType(), True),
         ("no_version", T.BooleanType(), True),
+        # What the play becomes a fact with, should its listener and track arrive later.
+        ("listened_seconds", T.IntegerType(), True),
+        ("was_skipped", T.BooleanType(), True),
+        ("device_type", T.StringType(), True),
     ),
     # Sums of listened seconds of the report week, kept by the streaming report.
     "weekly_artist_seconds": _struct(
@@ -157,7 +161,8 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
         ("ranking", T.LongType(), True),
     ),
     # Every play id the loader has judged, with the fact it became (if any);
-    # incremental and streaming loads consult it so a play is judged once.
+    # incremental and streaming loads consult it so a play is judged once. A
+    # play released from the quarantine has a second row, with its fact.
     "play_ledger": _struct(
         ("play_id", T.LongType(), False),
         ("stream_sk", T.LongType(), True),
