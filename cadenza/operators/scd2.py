@@ -140,7 +140,11 @@ def _listener_anchors(initial: DataFrame) -> DataFrame:
 
 def _new_versions(applied: DataFrame, attributes: DataFrame, first_key: int) -> DataFrame:
     """Versions opened by applied changes, keyed from ``first_key`` by ascending ``change_seq``."""
-    keyed = assign_dense_keys(applied, "change_seq", "user_sk", start=first_key)
+    return _with_attributes(assign_dense_keys(applied, "change_seq", "user_sk", start=first_key), attributes)
+
+
+def _with_attributes(keyed: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Versions opened by keyed changes, with the listener's other attributes."""
     return keyed.join(attributes.select("user_no", *_ATTRIBUTES), "user_no").select(
         "user_sk",
         *_ATTRIBUTES[:3],
@@ -224,6 +228,29 @@ def apply_region_changes(
     return kept.select(*DIM_USER_ORDER, "user_no").unionByName(opened)
 
 
+def rebuild_versions(stored: DataFrame, changes: DataFrame, horizon: dt.date = DEFAULT_HORIZON, *, top_key: int) -> DataFrame:
+    """Rebuild the versions of the listeners named in ``changes``, which holds all their changes so far.
+
+    The result doesn't depend on the order in which changes arrived. A version
+    that starts on the same day as a stored one keeps its key; new ones are keyed
+    after ``top_key`` by ascending ``change_seq``; stored versions that no change
+    supports any more are left out. Other listeners' rows stay as they are.
+    """
+    stored = with_user_no(stored)
+    touched = changes.select("user_no").distinct()
+    own = stored.join(touched, "user_no", "left_semi")
+    first = own.where(F.col("valid_from") == F.col("signup_date"))
+    judged = judge_changes(changes, _listener_anchors(first), horizon)
+    applied = judged.where(F.col("outcome") == "applied").drop("outcome")
+    known = own.select("user_no", F.col("valid_from").alias("change_date"), "user_sk")
+    held = _with_attributes(applied.join(known, ["user_no", "change_date"]), first)
+    opened = _new_versions(applied.join(known, ["user_no", "change_date"], "left_anti"), first, top_key + 1)
+    start = [*DIM_USER_ORDER[:9], "user_no"]
+    rebuilt = close_versions(first.select(start).unionByName(held.select(start)).unionByName(opened.select(start)))
+    columns = [*DIM_USER_ORDER, "user_no"]
+    return stored.join(touched, "user_no", "left_anti").select(columns).unionByName(rebuilt.select(columns))
+
+
 def users_as_of(dim_user: DataFrame, on_date: dt.date) -> DataFrame:
     """Each listener's version valid on ``on_date`` (``valid_from <= on_date < valid_to``)."""
     d = as_col(on_date)

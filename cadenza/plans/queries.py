@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cadenza.operators import calendar, checks, codes, dimensions, facts, reports, scd2
-from cadenza.plans import incremental, refresh
+from cadenza.plans import incremental, refresh, rollup
 from cadenza.plans.model import build_dimensions, judge_all_plays
 from cadenza.schemas import CALENDAR_DAYS, CALENDAR_START, DEFAULT_HORIZON, SOURCE_SCHEMAS, conform
 from cadenza.session import checkpoint_root, scratch_dir
@@ -285,6 +285,19 @@ def release_rejected_plays(spark: SparkSession, source_root: str) -> DataFrame:
     return incremental.release_rejected_plays(warehouse, src.listeners, src.region_changes, src.tracks)
 
 
+def weekly_top_artists_rollup(spark: SparkSession, source_root: str) -> DataFrame:
+    """The report of every week from stored sums, after a first load and one of later changes and plays."""
+    src = read_sources(spark, source_root)
+    late_change, late_play = F.col("recorded_at") >= CHANGES_CUTOFF, F.col("ingested_at") >= PLAYS_CUTOFF
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    first = src.replace(region_changes=src.region_changes.where(~late_change), plays=src.plays.where(~late_play))
+    refresh.refresh_warehouse(spark, first, warehouse)
+    rollup.build_rollup(warehouse)
+    incremental.merge_changes_in_any_order(warehouse, src.region_changes.where(late_change), tag="changes-after-cutoff")
+    incremental.load_plays(warehouse, src.plays.where(late_play), tag="plays-after-cutoff")
+    return rollup.top_artists_by_week(warehouse, REPORT_K)
+
+
 # -- streaming ---------------------------------------------------------------
 
 def _feed_location(source_root: str, name: str) -> str:

@@ -582,6 +582,7 @@ def reference_sql() -> dict[str, str]:
         "top_artists_by_hours": TOP_ARTISTS_BY_HOURS,
         "top_artists_by_play_region": TOP_ARTISTS_BY_PLAY_REGION,
         "top_artists_weekly_history": TOP_ARTISTS_WEEKLY_HISTORY,
+        "weekly_top_artists_rollup": TOP_ARTISTS_WEEKLY_HISTORY,
         "listening_by_quarter": LISTENING_BY_QUARTER,
         "signup_cohort_retention": SIGNUP_COHORT_RETENTION,
         "scd2_integrity": SCD2_INTEGRITY,

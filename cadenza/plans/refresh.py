@@ -98,10 +98,10 @@ def refresh_warehouse(
         tables = model_tables(model)
         enforce(*blocking_violations(tables, model.dim_user))
         warehouse.commit(
-            replace={**tables, "play_ledger": play_ledger(model.fact_streams, model.rejected_plays)},
+            replace={**tables, "play_ledger": play_ledger(model.fact_streams, model.rejected_plays), "received_changes": sources.region_changes},
             tag="refresh",
             partition_by={"fact_streams": ["date_sk"] if partition_facts else []},
-            drop=REPORT_TABLES,
+            drop=[*REPORT_TABLES, "weekly_rollup"],
             forget_tags=True,
         )
     finally:
@@ -120,7 +120,8 @@ def initialize_dimensions(
         dims = {"dim_date": dim_date, "dim_artist": dim_artist, "dim_track": dim_track, "dim_user": dim_user}
         enforce(*blocking_violations(dims, dim_user))
         empty = {name: literal_frame(spark, [], WAREHOUSE_SCHEMAS[name]) for name in EMPTY_AT_START}
-        return warehouse.commit(replace={**dims, **empty}, tag="dimensions", drop=REPORT_TABLES, forget_tags=True)
+        received = {"received_changes": sources.region_changes}
+        return warehouse.commit(replace={**dims, **empty, **received}, tag="dimensions", drop=[*REPORT_TABLES, "weekly_rollup"], forget_tags=True)
     finally:
         for df in (dim_artist, dim_track, dim_user):
             df.unpersist()

@@ -160,6 +160,18 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
         ("total_hours", T.DoubleType(), True),
         ("ranking", T.LongType(), True),
     ),
+    # Listening of current user versions by week, kept up to date by every load.
+    "weekly_rollup": _struct(
+        ("year", T.IntegerType(), True),
+        ("week", T.IntegerType(), True),
+        ("region", T.StringType(), True),
+        ("artist_name", T.StringType(), True),
+        ("plays", T.LongType(), True),
+        ("timed_plays", T.LongType(), True),
+        ("seconds", T.LongType(), True),
+    ),
+    # Region changes received so far, so that late ones can be put in their place.
+    "received_changes": SOURCE_SCHEMAS["region_changes"],
     # Every play id the loader has judged, with the fact it became (if any);
     # incremental and streaming loads consult it so a play is judged once. A
     # play released from the quarantine has a second row, with its fact.

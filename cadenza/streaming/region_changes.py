@@ -24,17 +24,16 @@ def start_region_changes_merge(
 ) -> StreamingQuery:
     """Start merging a region-change stream into the stored type-2 user dimension.
 
-    Each micro-batch is applied with :func:`cadenza.plans.incremental.merge_region_changes`
+    Each micro-batch is applied with :func:`cadenza.plans.incremental.merge_changes_in_any_order`
     (which also re-keys stored facts whose version was split) and committed
-    under ``<name>:<query id>:<epoch>``. A change that arrives after a later change of
-    the same listener has already been applied is dropped as not after the
-    current version's start, exactly as the batch merge does.
+    under ``<name>:<query id>:<epoch>``. The result is the same however the feed
+    is split into batches.
     """
 
     session = changes.sparkSession
 
     def merge_batch(batch: DataFrame, epoch: int) -> None:
-        incremental.merge_region_changes(warehouse, batch, horizon=horizon, tag=feeds.epoch_tag(session, name, epoch))
+        incremental.merge_changes_in_any_order(warehouse, batch, horizon=horizon, tag=feeds.epoch_tag(session, name, epoch))
 
     writer = changes.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
