@@ -151,6 +151,15 @@ def test_scores_by_brute_force(spark, data_root):
         assert got[i]["base_score"] == pytest.approx(base) and got[i]["score"] < 0
 
 
+def test_long_new_words_cost_by_their_length(spark):
+    # The texts are made up for the test.
+    random.seed(5)
+    run = lambda n: "".join(random.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=n))
+    rows = [(i, "some plain words and more of them") for i in range(20)] + [(100, run(1_000)), (101, run(100_000))]
+    got = by_id(language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 100))
+    assert -math.inf < got[101]["score"] < 50 * got[100]["score"] < -50 * 1_000
+
+
 def test_known_secrets_by_plain_patterns(spark):
     # All secrets are made up for the test.
     texts = [
