@@ -26,6 +26,8 @@ SHARE, MAX_COPIES = 1.5, 2
 MAX_SOURCES = 100_000
 #: Documents that are put in order together, about.
 ORDERED_ROWS = 20_000
+#: Rates are added as whole numbers of this part of a copy, so that no order of adding changes the sums.
+COPY = 10**8
 STEPS, CLOSE = 60, 1e-7
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -114,12 +116,19 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     plan = docs.sparkSession.createDataFrame(rows, f"s {kind}, source_size long, target double, tilt double, unit double, free boolean")
     every = F.when(F.col("target") > 0, float(MAX_COPIES)).otherwise(0.0)
     rate = F.when(F.col("size") == 0, 1.0).when(F.col("free"), _rate(F.col("tilt"), F.col("size"), F.col("unit"))).otherwise(every)
-    rated = light.join(F.broadcast(plan), light["source"].eqNullSafe(plan["s"])).withColumn("rate", rate)
-    # A source's documents are dealt into parts by a hash, so that no large source is put in order as a whole.
-    parts = max(1, math.ceil(sum(r["docs"] for r in found) / ORDERED_ROWS))
-    rated = rated.withColumn("hash", F.xxhash64("id", F.lit(7))).withColumn("part", F.pmod("hash", F.lit(parts)))
-    ordered = Window.partitionBy("source", "part").orderBy(F.desc("size"), "hash", "id")
-    passed = F.floor(F.sum("rate").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) + 0.5)
-    rated = rated.withColumn("passed", passed)
-    copies = F.col("passed") - F.lag("passed", 1, 0).over(ordered)
-    return rated.withColumn("copies", copies.cast("int")).select(F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).cast("long").alias("taken"))
+    # All documents of a size have one rate, so the counts by size give the sum of the rates before each size.
+    larger = Window.partitionBy("source").orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
+    groups = sized.drop("unit").join(F.broadcast(plan), sized["source"].eqNullSafe(plan["s"])).withColumn("rate", F.round(rate * COPY).cast("long"))
+    groups = groups.withColumn("before", F.coalesce(F.sum(F.col("n") * F.col("rate")).over(larger), F.lit(0)))
+    groups = groups.select(F.col("source").alias("s"), F.col("size").alias("of"), "source_size", "target", "rate", "before", F.ceil(F.col("n") / ORDERED_ROWS).alias("parts"))
+    rated = light.join(groups, light["source"].eqNullSafe(groups["s"]) & (light["size"] == groups["of"])).drop("s", "of")
+    # Many documents of one size are dealt into parts by a hash; each part goes on where the one before ends.
+    rated = rated.withColumn("hash", F.xxhash64("id", F.lit(7))).withColumn("part", F.pmod("hash", "parts"))
+    earlier = Window.partitionBy("s", "of").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
+    dealt = rated.where("parts > 1").groupBy(F.col("source").alias("s"), F.col("size").alias("of"), F.col("part").alias("p")).agg(F.count("*").alias("n"))
+    dealt = dealt.select("s", "of", "p", F.sum("n").over(earlier).alias("skipped"))
+    rated = rated.join(F.broadcast(dealt), rated["source"].eqNullSafe(dealt["s"]) & (rated["size"] == dealt["of"]) & (rated["part"] == dealt["p"]), "left")
+    number = F.coalesce("skipped", F.lit(0)) + F.row_number().over(Window.partitionBy("source", "size", "part").orderBy("hash", "id"))
+    passed = lambda n: F.call_function("div", F.col("before") + n * F.col("rate") + COPY // 2, F.lit(COPY))
+    rated = rated.withColumn("number", number).withColumn("copies", (passed(F.col("number")) - passed(F.col("number") - 1)).cast("int"))
+    return rated.select(F.col("id").alias(id_col), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).cast("long").alias("taken"))

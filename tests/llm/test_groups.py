@@ -90,6 +90,18 @@ def test_mix_meets_its_targets_and_repeats(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mix_of_many_parts_stays_at_its_targets(spark, monkeypatch):
+    random.seed(6)
+    rows = [(i, "w " * 10, None, f"s{i % 30:02}", 0) for i in range(1500)] + [(i, "w " * random.choice([5, 10, 20]), None, "t", 0) for i in range(2000, 3000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    totals = lambda: {r["source"]: r for r in mixing.mix(docs).join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()}
+    whole = totals()
+    monkeypatch.setattr(mixing, "ORDERED_ROWS", 20)
+    parts = totals()
+    assert parts == whole and len(parts) == 31
+    assert all(abs(r["taken"] - r["target"]) <= 5.01 for s, r in parts.items() if s != "t")
+
+
 def test_pipeline_stages(spark, data_root):
     folder = f"{data_root}/odd"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
