@@ -20,14 +20,15 @@ KNOWN = {"assign": (ASSIGN, 2, 8), "access": (r"AKIA[A-Z0-9]+", 0, 16), "hex": (
 CANDIDATE, ENTROPY = r"[A-Za-z0-9+/_=-]{20,}", "entropy"
 WINDOW = 20
 #: Character class -> its pattern and the entropy, in bits a character, from which a window is random.
-CLASSES = {"hex": (r"^[0-9A-Fa-f]+$", 3.0), "base64": (r"^[A-Za-z0-9+/_=-]+$", 3.8)}
+#: Letters alone are often joined words, whose windows seldom reach their limit; those of random letters mostly do.
+CLASSES = {"hex": (r"^[0-9A-Fa-f]+$", 3.0), "letters": (r"^[A-Za-z+/_=-]+$", 3.85), "base64": (r"^[A-Za-z0-9+/_=-]+$", 3.8)}
 #: Forms that are random by nature but no secrets, or no random strings at all.
 ALLOWED = (
     r"^[0-9+/_=-]+$",  # numbers
-    r"^[A-Za-z+/_=-]+$",  # words
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",  # UUIDs
-    r"(?i)example|sample|placeholder|xxxx",  # documentation
 )
+#: Marks a part between slashes as documentation.
+DOCUMENTATION = r"(?i)example|sample|placeholder|xxxx"
 SPAN = "struct<start:int,rank:int,end:int,kind:string,text:string>"
 
 
@@ -78,15 +79,25 @@ def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.split(string, ""), start, lambda s, c: slide(s, c).cast(kind))["most"]
 
 
+def without_documentation(string: Column) -> Column:
+    """A string without those parts between slashes that are documentation."""
+    rest = F.array_join(F.filter(F.split(string, "/"), lambda part: ~part.rlike(DOCUMENTATION)), "/")
+    return F.when(string.rlike(DOCUMENTATION), F.btrim(rest, F.lit("/"))).otherwise(string)
+
+
 def looks_random(string: Column) -> Column:
-    """Whether a string's entropy reaches the limit of its class and no allowed form fits."""
-    limit = F.lit(None).cast("double")
-    for pattern, least in reversed(CLASSES.values()):
-        limit = F.when(string.rlike(pattern), least).otherwise(limit)
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | string.rlike(pattern)
-    return F.when(allowed, False).otherwise(highest_entropy(string) >= limit)
+    """Whether a string's entropy, documentation left out, reaches the limit of its class and no allowed form fits."""
+
+    def judge(rest: Column) -> Column:
+        limit = F.lit(None).cast("double")
+        for pattern, least in reversed(CLASSES.values()):
+            limit = F.when(rest.rlike(pattern), least).otherwise(limit)
+        allowed = F.lit(False)
+        for pattern in ALLOWED:
+            allowed = allowed | rest.rlike(pattern)
+        return F.when(allowed, False).otherwise(highest_entropy(rest) >= limit)
+
+    return F.exists(F.array(without_documentation(string)), judge)
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

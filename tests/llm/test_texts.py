@@ -184,6 +184,20 @@ def test_known_secrets_by_plain_patterns(spark):
     assert got[4]["all"].startswith("entropy:4:28,") and got[5]["all"] == got[6]["all"] == ""
 
 
+def test_random_letters_and_keys_beside_documentation(spark):
+    # All keys are made up for the test.
+    texts = {
+        "key QwZxRtYpLkJhGfDsNbVcMuIo end": "entropy:4:28",
+        "see samples/Zx9Qw3Er7Ty1Ui5Op2As8Df4": "entropy:4:36",
+        "see samples/internationalization/settings": "",
+        "see samples/550e8400-e29b-41d4-a716-446655440000": "",
+        "Zx9Qw3Er7Ty1-example-Ui5Op2As8Df4": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(secrets.scan_secrets(docs).select("doc_id", secrets.describe(F.col("secrets")).alias("all")))
+    assert [got[i]["all"] for i in range(len(texts))] == list(texts.values())
+
+
 def test_entropy_of_every_window(spark):
     texts = ["abcdefghijklmnopqrstuvwxyz0123", "aaaaaaaaaaaaaaaaaaaaaaaa", "abababababababababababab1234567", "short"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", secrets.highest_entropy(F.col("t"))).collect()
