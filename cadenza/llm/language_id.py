@@ -8,6 +8,7 @@ text's words are independent, so each distinct word is worked out once.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,8 +24,9 @@ LETTERS = re.compile(r"[^\W\d_]+")
 START = "▁"
 #: Longer words are scored in spans of so many letters, and longer pieces left out.
 SPAN, LONGEST = 24, 10
-#: Labelled documents to learn from, about; chosen by a hash of the id.
-MAX_LABELLED = 20_000
+#: Labelled documents to learn from, about, and those that any language may use; chosen by a hash of the id.
+MAX_LABELLED, LEAST_LABELLED = 20_000, 100
+HASHES = 1 << 40
 UNKNOWN = "und"
 #: Distinct words that a task remembers before it starts anew.
 MAX_WORDS = 600_000
@@ -120,18 +122,31 @@ class LanguageModel:
         return total
 
 
+def shares(sizes: dict[str, int], most: int) -> dict[str, float]:
+    """What part of each language to use, ``most`` documents in all: the same number of each, and small languages whole."""
+    found, left = {}, most
+    for i, (lang, size) in enumerate(sorted(sizes.items(), key=lambda x: (x[1], x[0]))):
+        own = min(size, max(LEAST_LABELLED, left / (len(sizes) - i)))
+        found[lang] = own / size
+        left -= own
+    return found
+
+
 def learn_languages(docs: DataFrame, pieces: list[str], usable: Column, max_labelled: int = MAX_LABELLED) -> LanguageModel:
     """Piece probabilities for each language of ``lang``.
 
-    Uses the rows where ``usable`` holds and ``lang`` isn't null, about
-    ``max_labelled`` at most, chosen by a hash of ``doc_id``. A piece counts
-    wherever it occurs in a text; tasks count for themselves, and one row for
-    each language and piece is gathered.
+    Uses the rows where ``usable`` holds and ``lang`` isn't null. If there are
+    more than ``max_labelled``, about so many are chosen by a hash of ``doc_id``,
+    each language at its own rate, so that small languages are used whole. A
+    piece counts wherever it occurs in a text; tasks count for themselves, and
+    one row for each language and piece is gathered.
     """
     rows = docs.where(usable & F.col("lang").isNotNull()).select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    share = max_labelled / max(1, rows.count())
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = dict(rows.groupBy("lang").count().collect())
+    if sum(sizes.values()) > max_labelled:
+        limits = [(lang, math.ceil(share * HASHES)) for lang, share in shares(sizes, max_labelled).items()]
+        limits = docs.sparkSession.createDataFrame(limits, "lang string, below long")
+        rows = rows.join(F.broadcast(limits), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(HASHES)) < F.col("below"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, total = PieceIndex(pieces), {}

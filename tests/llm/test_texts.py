@@ -137,6 +137,17 @@ def test_language_of_held_out_documents(spark, data_root, odd):
         assert (got[i]["lang_pred"] == "und") == (not any(c.isalpha() for c in text or "")) and 0 <= got[i]["score"] <= 1
 
 
+def test_small_languages_are_learnt_whole(spark):
+    rows = [(i, "de" if i % 2 else "en", "ab") for i in range(6_000)] + [(i, "fi", "ba") for i in range(6_000, 6_009)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = language_id.learn_languages(docs, ["a", "b", "ab", "ba"], F.lit(True), max_labelled=300)
+    assert model.languages == ["de", "en", "fi"]
+    # A piece has half a use to start with, and a letter without a piece has 0.01.
+    n = 9
+    assert model.chance[3, 2] == pytest.approx((n + 0.5) / (3 * n + 4 * 0.5 + 0.01))
+    assert sum(language_id.shares({"a": 10, "b": 1_000, "c": 5_000}, 1_010)[k] * n for k, n in (("a", 10), ("b", 1_000), ("c", 5_000))) == pytest.approx(1_010)
+
+
 def test_scores_by_brute_force(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text")
     docs = docs.union(spark.createDataFrame([(-1, None), (-2, "zzqx")], "doc_id long, text string"))
