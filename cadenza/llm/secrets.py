@@ -20,7 +20,7 @@ KNOWN = {"assign": (ASSIGN, 2, 8), "access": (r"AKIA[A-Z0-9]+", 0, 16), "hex": (
 CANDIDATE, ENTROPY = r"[A-Za-z0-9+/_=-]{20,}", "entropy"
 WINDOW = 20
 #: Character class -> its pattern and the entropy, in bits a character, from which a window is random.
-#: Letters alone are often joined words, whose windows seldom reach their limit; those of random letters mostly do.
+#: Letters alone are often joined words, whose windows seldom reach their limit; random letters in both cases mostly do.
 CLASSES = {"hex": (r"^[0-9A-Fa-f]+$", 3.0), "letters": (r"^[A-Za-z+/_=-]+$", 3.85), "base64": (r"^[A-Za-z0-9+/_=-]+$", 3.8)}
 #: Forms that are random by nature but no secrets, or no random strings at all.
 ALLOWED = (
