@@ -26,6 +26,16 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
         yield batch.slice(a, b - a)
 
 
+def runs(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Consecutive rows that are alike in some columns of numbers or truth values, within each batch; with these values."""
+    for batch in batches:
+        keys = np.stack([batch.column(c).cast(pa.int64()).to_numpy(zero_copy_only=False) for c in columns])
+        cuts = (np.flatnonzero(np.diff(keys).any(axis=0)) + 1).tolist()
+        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if b > a:
+                yield tuple(keys[:, a].tolist()), batch.slice(a, b - a)
+
+
 def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
     """The texts of a column; null counts as empty."""
     return [t or "" for t in batch.column(column).to_pylist()]

@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cadenza.llm import bpe_codec, exact_dedup, html_text, language_id, language_model, mixing, quality, secrets, simhash, token_counts
+from cadenza.llm import bpe_codec, exact_dedup, html_text, language_id, language_model, mixing, near_vectors, quality, ranked_search, secrets, simhash, spelling, token_counts
 
 
 def tokenizer_file(name: str) -> str:
@@ -83,3 +83,18 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of all pages."""
     return html_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def search_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near embeddings within each label."""
+    return near_vectors.near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def group_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents, and which more common word each is a variant of."""
+    return spelling.spelling_variants(read_table(spark, folder, "documents"))
