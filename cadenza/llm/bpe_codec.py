@@ -19,6 +19,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ from cadenza.llm.batches import slices, texts_of
 
 #: Bytes that decide on a cut, and the mean distance of cuts (a power of two).
 WINDOW, SPACING = 16, 256
-#: Distinct words and chunks that a task remembers before it starts anew.
-MAX_WORDS, MAX_CHUNKS = 600_000, 30_000
+#: Memory for the words and for the chunks that a task remembers, about, before it starts anew; and what one takes besides its text.
+WORD_MEMORY, CHUNK_MEMORY, OVERHEAD = 64 << 20, 16 << 20, 200
+#: Text bytes encoded together, and new words that the tokenizer gets at once.
+SLICE_BYTES, BATCH_WORDS = 2 << 20, 5_000
 WHITE = b" \t\n\v\f\r"
 #: Marks that often follow a word.
 MARKS = b".,;:!?#$%&*|"
@@ -66,6 +69,7 @@ class ChunkCodec:
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
         self.words: dict[bytes, bytes] = {}
+        self.word_bytes = self.chunk_bytes = 0
         #: Per chunk: its open start, the token ids of what is certain, its open end; None without white space.
         self.chunks: dict[bytes, tuple[bytes, bytes, bytes] | None] = {}
         size = tokenizer.get_vocab_size(with_added_tokens=True)
@@ -73,23 +77,27 @@ class ChunkCodec:
 
     def _learn(self, words: set[bytes]) -> None:
         """Encode the words that are new. Marks after a letter are tokens of their own, so they are split off first."""
-        if len(self.words) > MAX_WORDS:
+        if self.word_bytes > WORD_MEMORY:
             self.words.clear()
+            self.word_bytes = 0
         split = {}
         for word in words - self.words.keys():
             stem = word.rstrip(MARKS)
             if stem != word and stem[-1:].isalpha() and b"<|" not in stem:
                 split[word] = stem, word[len(stem) :]
         new = list((words - split.keys()).union(*split.values()) - self.words.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.words[word] = array("I", found.ids).tobytes()
+        for some in batched(new, BATCH_WORDS):
+            for word, found in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
+                self.words[word] = array("I", found.ids).tobytes()
         for word, (stem, marks) in split.items():
             self.words[word] = self.words[stem] + self.words[marks]
+        self.word_bytes += sum(len(w) + len(self.words[w]) + OVERHEAD for x in (new, split) for w in x)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The token ids of each text, as little-endian 32-bit integers."""
-        if len(self.chunks) > MAX_CHUNKS:
+        if self.chunk_bytes > CHUNK_MEMORY:
             self.chunks.clear()
+            self.chunk_bytes = 0
         docs = []
         for text in texts:
             data = text.encode()
@@ -122,6 +130,7 @@ class ChunkCodec:
         ids_of = self.words.__getitem__
         for chunk, x in fresh.items():
             self.chunks[chunk] = x and (x[0], b"".join(map(ids_of, x[1])), x[2])
+            self.chunk_bytes += len(chunk) + sum(map(len, self.chunks[chunk] or ())) + 2 * OVERHEAD
         for chunks, own in zip(docs, joins):
             inner = [x[1] for c in chunks if (x := self.chunks[c])]
             yield b"".join(x for pair in zip(map(ids_of, own), [*inner, b""]) for x in pair)
@@ -140,33 +149,36 @@ def encode(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_co
     tokenizer must never join characters across white space and must have no
     decoder of its own, so that decoded tokens are separated by one space.
     """
-    return _encoded(docs, tokenizer_path, id_col, text_col, digests=False)
+    return _encoded(docs, tokenizer_path, id_col, text_col, token_ids=bytes, decoded=str)
+
+
+def encode_ids(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """As :func:`encode`, without decoding: ``id_col`` and ``token_ids``."""
+    return _encoded(docs, tokenizer_path, id_col, text_col, token_ids=bytes)
 
 
 def encode_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """As :func:`encode`, with the number of tokens and SHA-256 digests in place of the long values."""
-    return _encoded(docs, tokenizer_path, id_col, text_col, digests=True)
+    return _encoded(docs, tokenizer_path, id_col, text_col, n_tokens=int, ids_sha256=str, decoded_sha256=str)
 
 
-def _encoded(docs: DataFrame, path: str, id_col: str, text_col: str, digests: bool) -> DataFrame:
-    out = "n_tokens long, ids_sha256 string, decoded_sha256 string" if digests else "token_ids binary, decoded string"
+def _encoded(docs: DataFrame, path: str, id_col: str, text_col: str, **wanted: type) -> DataFrame:
+    """``id_col`` and the columns in ``wanted``, by their Python types."""
     light = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    of_ids = {"token_ids": lambda ids: ids, "n_tokens": lambda ids: len(ids) // 4, "ids_sha256": lambda ids: hashlib.sha256(ids).hexdigest()}
+    of_text = {"decoded": lambda text: text, "decoded_sha256": lambda text: hashlib.sha256(text.encode()).hexdigest()}
+    arrow, sql = {bytes: pa.binary(), str: pa.string(), int: pa.int64()}, {bytes: "binary", str: "string", int: "long"}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ChunkCodec(load_tokenizer(path))
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 ids = list(codec.encode(texts_of(part, "text")))
-                decoded = map(codec.decode, ids)
-                if digests:
-                    columns = [
-                        pa.array([len(x) // 4 for x in ids], pa.int64()),
-                        pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
-                        pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decoded], pa.string()),
-                    ]
-                else:
-                    columns = [pa.array(ids, pa.binary()), pa.array(decoded, pa.string())]
-                yield pa.RecordBatch.from_arrays([part.column("id"), *columns], names=["id", *(x.split()[0] for x in out.split(", "))])
+                found = {name: map(of_ids[name], ids) for name in wanted if name in of_ids}
+                if found.keys() != wanted.keys():
+                    decoded = [codec.decode(x) for x in ids]
+                    found |= {name: map(of_text[name], decoded) for name in wanted if name in of_text}
+                yield pa.RecordBatch.from_arrays([part.column("id"), *(pa.array(found[n], arrow[k]) for n, k in wanted.items())], names=["id", *wanted])
 
     kind = light.schema["id"].dataType.simpleString()
-    return light.mapInArrow(run, f"id {kind}, {out}").withColumnRenamed("id", id_col)
+    return light.mapInArrow(run, ", ".join([f"id {kind}", *(f"{n} {sql[k]}" for n, k in wanted.items())])).withColumnRenamed("id", id_col)
