@@ -34,14 +34,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    copies = mixing.mix(docs).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies_taken"))
-    taken = docs.join(copies.where("copies_taken > 0"), docs["doc_id"].eqNullSafe(copies["mixed_id"]))
-    return taken.withColumn("copy_number", F.explode(F.sequence(F.lit(1), "copies_taken"))).select(*(docs[c] for c in docs.columns))
+    copies = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
+    taken = rows.join(copies, rows["id"].eqNullSafe(copies["doc_id"]))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The tokens of each document that the mix takes."""
-    return bpe_codec.encode(docs, queries.tokenizer_file("word_bpe_49k.json")).select("doc_id", "token_ids")
+    return bpe_codec.encode_ids(docs, queries.tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [
