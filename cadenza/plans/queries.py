@@ -14,8 +14,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cadenza.operators import calendar, checks, codes, dimensions, facts, reports, scd2
-from cadenza.plans import incremental, refresh, rollup
+from cadenza.operators import audience, calendar, checks, codes, dimensions, facts, reports, scd2, sessions
+from cadenza.plans import catalog, incremental, refresh, rollup, sketches
 from cadenza.plans.model import build_dimensions, judge_all_plays
 from cadenza.schemas import CALENDAR_DAYS, CALENDAR_START, DEFAULT_HORIZON, SOURCE_SCHEMAS, conform
 from cadenza.session import checkpoint_root, scratch_dir
@@ -24,6 +24,7 @@ from cadenza.sources.warehouse import Warehouse
 from cadenza.streaming import feeds
 from cadenza.streaming import plays as stream_plays
 from cadenza.streaming import region_changes as stream_changes
+from cadenza.streaming import side_by_side
 
 REPORT_DATE = dt.date(2024, 6, 12)
 REPORT_K = 10
@@ -206,6 +207,21 @@ def signup_cohort_retention(spark: SparkSession, source_root: str) -> DataFrame:
     return reports.signup_cohort_retention(src.listeners, judged.where("is_fact"), DEFAULT_HORIZON)
 
 
+def listening_sessions(spark: SparkSession, source_root: str) -> DataFrame:
+    """Each listener's plays grouped into sessions, which end with a break of half an hour."""
+    _, judged = _judged_once(spark, source_root)
+    return sessions.listening_sessions(judged.where("is_fact"))
+
+
+def artist_monthly_listeners(spark: SparkSession, source_root: str) -> DataFrame:
+    """For every artist and day, how many different people played the artist in the 28 days up to it."""
+    src = read_sources(spark, source_root)
+    dim_artist, dim_track, dim_user, _ = build_dimensions(src, DEFAULT_HORIZON, persist=False)
+    plays = judge_all_plays(src, dim_user, dim_track, DEFAULT_HORIZON).where("is_fact").select("track_sk", "user_no", "play_date").distinct()
+    of_artist = dim_track.select("track_sk", "artist_sk").join(dim_artist.select("artist_sk", "artist_id"), "artist_sk")
+    return audience.listeners_by_day(plays.where(F.col("play_date") >= CALENDAR_START).join(of_artist, "track_sk"))
+
+
 # -- stored warehouse --------------------------------------------------------
 
 def refresh_warehouse(spark: SparkSession, source_root: str) -> DataFrame:
@@ -234,7 +250,42 @@ def listening_by_quarter(spark: SparkSession, source_root: str) -> DataFrame:
     warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
     refresh.refresh_warehouse(spark, read_sources(spark, source_root), warehouse)
     warehouse.register_views()
-    return spark.sql(LISTENING_BY_QUARTER)
+    try:
+        return spark.sql(LISTENING_BY_QUARTER)
+    finally:  # the answer holds the tables themselves; their names stay free for the catalog's
+        for name in warehouse.state():
+            spark.catalog.dropTempView(name)
+
+
+def catalog_warehouse(spark: SparkSession, source_root: str) -> DataFrame:
+    """The warehouse as catalog tables that any SQL can name; returns their data dictionary."""
+    catalog.load_catalog(spark, read_sources(spark, source_root), scratch_dir(spark, "catalog"))
+    return catalog.data_dictionary(spark)
+
+
+def _sketched_warehouse(spark: SparkSession, source_root: str) -> Warehouse:
+    """Warehouse with sketches of a first load, to which a load of later plays has added its own."""
+    src = read_sources(spark, source_root)
+    late = F.col("ingested_at") >= PLAYS_CUTOFF
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    refresh.refresh_warehouse(spark, src.replace(plays=src.plays.where(~late)), warehouse)
+    sketches.build_sketches(warehouse)
+    incremental.load_plays(warehouse, src.plays.where(late), tag="plays-after-cutoff")
+    return warehouse
+
+
+def artist_listeners_by_quarter(spark: SparkSession, source_root: str) -> DataFrame:
+    """How many different people played each artist in each quarter, from stored sketches of single days."""
+    warehouse = _sketched_warehouse(spark, source_root)
+    quarters = F.broadcast(warehouse.read("dim_date").select("date_sk", "year", "quarter"))
+    found = audience.listeners_in(warehouse.read("audience_sketches").join(quarters, "date_sk"), "artist_sk", "year", "quarter")
+    return found.join(warehouse.read("dim_artist").select("artist_sk", "artist_id"), "artist_sk").select("artist_id", "year", "quarter", "listeners")
+
+
+def listening_time_quantiles(spark: SparkSession, source_root: str) -> DataFrame:
+    """How long plays of each genre last on each device, from stored sketches of single days."""
+    stored = _sketched_warehouse(spark, source_root).read("time_sketches")
+    return audience.time_quantiles(stored, {"p25": 0.25, "median": 0.5, "p75": 0.75, "p95": 0.95}, "genre", "device_type")
 
 
 def _merged_changes_warehouse(spark: SparkSession, source_root: str) -> Warehouse:
@@ -343,3 +394,12 @@ def stream_region_changes(spark: SparkSession, source_root: str) -> DataFrame:
     )
     query.awaitTermination()
     return warehouse.read("dim_user")
+
+
+def stream_warehouse(spark: SparkSession, source_root: str) -> DataFrame:
+    """All five feeds as streams into an empty warehouse, whichever arrives first; the facts with what their keys stand for."""
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    streams = {name: feeds.feed(spark, _feed_location(source_root, name), name) for name in SOURCE_SCHEMAS}
+    for query in side_by_side.start_all_feeds(streams, warehouse, scratch_dir(spark, "streams")):
+        query.awaitTermination()
+    return side_by_side.named_facts(warehouse)

@@ -534,6 +534,88 @@ WHERE NOT j.is_fact OR u.signup_date >= DATE '2025-01-01' OR coalesce(t.release_
 )
 
 
+# However the feeds arrive, the facts are those of all tables together.
+STREAM_WAREHOUSE = _with(
+    WAREHOUSE_CTES,
+    """
+SELECT f.play_id, u.user_id, u.valid_from, u.region, t.track_id, a.artist_id, f.date_sk, f.listened_seconds, f.was_skipped, f.device_type
+FROM fact_streams f JOIN dim_user u USING (user_sk) JOIN dim_track t USING (track_sk)
+LEFT JOIN (SELECT artist_sk, printf('ART-%04d', artist_no) AS artist_id FROM dim_artist) a ON a.artist_sk = t.artist_sk
+""",
+)
+
+# A play opens a session unless the listener's play before it started less than half an hour earlier.
+LISTENING_SESSIONS = _with(
+    [
+        *WAREHOUSE_CTES,
+        """
+opened AS (
+  SELECT *, coalesce(played_at - lag(played_at) OVER w >= INTERVAL 30 MINUTES, TRUE) AS opens
+  FROM judged_plays WHERE is_fact
+  WINDOW w AS (PARTITION BY user_no ORDER BY played_at, play_id)
+),
+numbered AS (
+  SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY user_no ORDER BY played_at, play_id) AS session FROM opened
+)""",
+    ],
+    """
+SELECT printf('USR-%04d', user_no) AS user_id, min(played_at) AS started_at, max(played_at) AS last_played_at,
+       count(*) AS plays, count(*) FILTER (WHERE was_skipped) AS skipped, CAST(sum(listened_seconds) AS BIGINT) AS seconds
+FROM numbered GROUP BY user_no, session
+""",
+)
+
+_ARTIST_DAYS = """
+artist_days AS (
+  SELECT DISTINCT printf('ART-%04d', a.artist_no) AS artist_id, j.user_no, j.play_date
+  FROM judged_plays j JOIN dim_track t USING (track_sk) JOIN dim_artist a ON a.artist_sk = t.artist_sk WHERE j.is_fact
+)"""
+
+# Every day looks back over its own 28 days.
+ARTIST_MONTHLY_LISTENERS = _with(
+    [*WAREHOUSE_CTES, _calendar(1461), _ARTIST_DAYS],
+    """
+SELECT p.artist_id, c.d AS day, count(DISTINCT p.user_no) AS listeners
+FROM artist_days p JOIN calendar c ON c.d BETWEEN p.play_date AND p.play_date + 27
+GROUP BY ALL
+""",
+)
+
+# Exact, as the sketches are up to 4,096 listeners.
+ARTIST_LISTENERS_BY_QUARTER = _with(
+    [*WAREHOUSE_CTES, _calendar(1461), _ARTIST_DAYS],
+    """
+SELECT p.artist_id, c.year, CAST(quarter(c.d) AS INTEGER) AS quarter, count(DISTINCT p.user_no) AS listeners
+FROM artist_days p JOIN calendar c ON c.d = p.play_date GROUP BY ALL
+""",
+)
+
+# Table, its rows, and its columns in order with their types; a star marks the key, an exclamation mark what is required.
+_DICTIONARY = [
+    ("dim_date", "calendar", "date_sk* INT, full_date DATE, day INT, month INT, month_name STRING, quarter INT, year INT, week INT, day_of_week STRING, is_weekend BOOLEAN, is_holiday BOOLEAN"),
+    ("dim_artist", "dim_artist", "artist_sk* INT, artist_id STRING, artist_name STRING, country STRING, genre STRING"),
+    ("dim_track", "dim_track", "track_sk* INT, track_id STRING, track_name STRING, artist_sk INT, genre STRING, duration_seconds INT, album STRING, release_date DATE"),
+    ("dim_user", "dim_user", "user_sk* INT, user_id STRING, name STRING, country STRING, region STRING, age INT, gender STRING, signup_date DATE, valid_from! DATE, valid_to! DATE, is_current! BOOLEAN"),
+    ("fact_streams", "fact_streams", "stream_sk* BIGINT, user_sk INT, track_sk INT, date_sk INT, listened_seconds INT, play_count INT, was_skipped BOOLEAN, device_type STRING"),
+]
+
+
+def _described(table: str, rows: str, columns: str) -> str:
+    parts = []
+    for position, (column, kind) in enumerate((c.split() for c in columns.split(", ")), 1):
+        name = column.rstrip("*!")
+        default = {"valid_to": "'9999-12-31'", "is_current": "'true'"}.get(name, "NULL")
+        nulls = "0" if rows == "calendar" else f"count(*) - count({name})"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, {position} AS position, '{kind}' AS data_type, {'*' in column} AS is_key,"
+            f" {column != name} AS required, {default} AS default_value, count(*) AS row_count, CAST({nulls} AS BIGINT) AS null_rows FROM {rows}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+CATALOG_WAREHOUSE = _with([*WAREHOUSE_CTES, _calendar(1461)], "\nUNION ALL ".join(_described(*t) for t in _DICTIONARY))
+
+
 def _spelling(column: str) -> str:
     return f"lower(strip_accents(regexp_replace({column}, '[\\s\\p{{Z}}_-]', '', 'g')))"
 
@@ -592,6 +674,11 @@ def reference_sql() -> dict[str, str]:
         "load_new_plays": LOAD_NEW_PLAYS,
         "release_rejected_plays": RELEASE_REJECTED_PLAYS,
         "standardize_codes": STANDARDIZE_CODES,
+        "listening_sessions": LISTENING_SESSIONS,
+        "artist_monthly_listeners": ARTIST_MONTHLY_LISTENERS,
+        "artist_listeners_by_quarter": ARTIST_LISTENERS_BY_QUARTER,
+        "catalog_warehouse": CATALOG_WAREHOUSE,
+        "stream_warehouse": STREAM_WAREHOUSE,
         # The streamed report ends equal to the batch report over all plays.
         "stream_weekly_top_artists": TOP_ARTISTS_BY_HOURS,
     }

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cadenza.operators import calendar, checks
 from cadenza.plans.model import Model, build_dimensions, build_model
-from cadenza.schemas import DEFAULT_HORIZON, DIM_USER_REQUIRED, REPORT_TABLES, SOURCE_KEYS, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
+from cadenza.schemas import DEFAULT_HORIZON, DIM_USER_REQUIRED, KEPT_TABLES, REPORT_TABLES, SOURCE_KEYS, WAREHOUSE_KEYS, WAREHOUSE_SCHEMAS
 from cadenza.sources.literal import literal_frame
 from cadenza.sources.raw import Sources, read_sources
 from cadenza.sources.warehouse import Warehouse
@@ -101,7 +101,7 @@ def refresh_warehouse(
             replace={**tables, "play_ledger": play_ledger(model.fact_streams, model.rejected_plays), "received_changes": sources.region_changes},
             tag="refresh",
             partition_by={"fact_streams": ["date_sk"] if partition_facts else []},
-            drop=[*REPORT_TABLES, "weekly_rollup"],
+            drop=[*REPORT_TABLES, *KEPT_TABLES],
             forget_tags=True,
         )
     finally:
@@ -121,7 +121,7 @@ def initialize_dimensions(
         enforce(*blocking_violations(dims, dim_user))
         empty = {name: literal_frame(spark, [], WAREHOUSE_SCHEMAS[name]) for name in EMPTY_AT_START}
         received = {"received_changes": sources.region_changes}
-        return warehouse.commit(replace={**dims, **empty, **received}, tag="dimensions", drop=[*REPORT_TABLES, "weekly_rollup"], forget_tags=True)
+        return warehouse.commit(replace={**dims, **empty, **received}, tag="dimensions", drop=[*REPORT_TABLES, *KEPT_TABLES], forget_tags=True)
     finally:
         for df in (dim_artist, dim_track, dim_user):
             df.unpersist()

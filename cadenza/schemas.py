@@ -170,8 +170,25 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
         ("timed_plays", T.LongType(), True),
         ("seconds", T.LongType(), True),
     ),
+    # Sketches of what each load has added, for questions about any range of days.
+    "audience_sketches": _struct(
+        ("artist_sk", T.IntegerType(), True),
+        ("date_sk", T.IntegerType(), True),
+        ("listeners", T.BinaryType(), True),
+    ),
+    "time_sketches": _struct(
+        ("genre", T.StringType(), True),
+        ("device_type", T.StringType(), True),
+        ("date_sk", T.IntegerType(), True),
+        ("seconds", T.BinaryType(), True),
+    ),
     # Region changes received so far, so that late ones can be put in their place.
     "received_changes": SOURCE_SCHEMAS["region_changes"],
+    # Tracks whose artist has not arrived yet.
+    "unlinked_tracks": _struct(
+        ("track_id", T.StringType(), True),
+        ("artist_no", T.LongType(), True),
+    ),
     # Every play id the loader has judged, with the fact it became (if any);
     # incremental and streaming loads consult it so a play is judged once. A
     # play released from the quarantine has a second row, with its fact.
@@ -195,6 +212,12 @@ WAREHOUSE_KEYS: dict[str, str] = {
 # Tables of the live report; they follow from the facts and are dropped when stored facts change.
 REPORT_TABLES = ("weekly_artist_seconds", "weekly_top_artists")
 
+# Tables that loads keep up to date once they are stored; a full refresh drops them.
+KEPT_TABLES = ("weekly_rollup", "audience_sketches", "time_sketches")
+
+# What columns hold that an insert leaves out, in SQL.
+TABLE_DEFAULTS = {"dim_user": {"valid_to": f"DATE'{OPEN_END}'", "is_current": "true"}}
+
 # Columns of dim_user that the table declares NOT NULL.
 DIM_USER_REQUIRED = ("valid_from", "valid_to", "is_current")
 

@@ -75,7 +75,7 @@ def test_key_ranges_stay_balanced_on_clustered_keys(spark):
     dense = spark.range(0, 20_000).select(F.col("id").alias("k"))
     sparse = spark.range(0, 2_000).select((F.col("id") * (2**49) + 10**6).alias("k"))
     df = dense.unionByName(sparse)
-    bounds = _bucket_bounds(df, "k", 16)
+    bounds = _bucket_bounds(df, "k", df.count(), 16)
     sizes = [r["count"] for r in _bucketed(df, "k", bounds).groupBy("__key_bucket").count().collect()]
     assert max(sizes) <= 2 * (22_000 / 16)
 

@@ -13,7 +13,7 @@ from cadenza.plans import incremental, queries, refresh
 from cadenza.plans.model import build_model
 from cadenza.schemas import SOURCE_SCHEMAS, columns
 from cadenza.sources.raw import read_sources
-from cadenza.sources.warehouse import Warehouse
+from cadenza.sources.warehouse import Epoch, Warehouse
 from cadenza.streaming import feeds
 from cadenza.streaming import plays as stream_plays
 
@@ -165,7 +165,7 @@ def test_stream_survives_restarts_and_matches_batch(spark, small, data_root):
 
     first_id = run(staged[:2])
     # A re-run epoch is recognised by its tag and skipped.
-    assert wh.has_tag(f"test-plays:{first_id}:0")
+    assert wh.has_tag(Epoch(f"test-plays:{first_id}", 0))
     assert incremental.load_plays(wh, small.plays, tag=f"test-plays:{first_id}:0") is None
     assert run(staged) == first_id  # restart with the same checkpoint once more files arrived
 
