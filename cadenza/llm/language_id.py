@@ -9,27 +9,27 @@ text's words are independent, so each distinct word is worked out once.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
 from cadenza.llm.batches import encode_words, slices, sum_by_doc, texts_of
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 #: Marks the start of a word, in the vocabulary and here.
 START = "▁"
-#: Longer words are scored in spans of so many letters, and longer pieces left out.
-SPAN, LONGEST = 24, 10
+#: Letters after which the forward values of a word are brought back to one, lest they vanish.
+RESCALED = 24
 #: Labelled documents to learn from, about, and those that any language may use; chosen by a hash of the id.
 MAX_LABELLED, LEAST_LABELLED = 20_000, 100
 HASHES = 1 << 40
 UNKNOWN = "und"
-#: Distinct words that a task remembers before it starts anew.
-MAX_WORDS = 600_000
+#: Memory for the words that a task remembers, about, before it starts anew; and what one takes besides its scores.
+WORD_MEMORY, OVERHEAD = 128 << 20, 170
 #: Parts words at ASCII characters that aren't letters, and makes the letters small.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -42,7 +42,7 @@ def read_pieces(path: str) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
-    return sorted(p for p in pieces if len(p) <= LONGEST and LETTERS.fullmatch(p.removeprefix(START) or "a"))
+    return sorted(p for p in pieces if LETTERS.fullmatch(p.removeprefix(START) or "a"))
 
 
 def words_of(text: str) -> list[bytes]:
@@ -68,34 +68,39 @@ class PieceIndex:
 
     def __init__(self, pieces: list[str]):
         keys = np.concatenate([prefix_hashes(letters_of([p], len(p)))[:, -1] for p in pieces])
-        self.size = len(pieces)
+        self.size, self.longest = len(pieces), max(map(len, pieces))
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], order
         # A bit for each hash prefix in use spares most searches.
         self.seen = np.zeros(1 << SLOTS, bool)
         self.seen[(keys * FACTOR) >> np.uint64(64 - SLOTS)] = True
 
-    def ending_at(self, hashes: np.ndarray, end: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each start: the words with a piece from there to ``end``, and the piece's number."""
-        for start in range(max(0, end - LONGEST), end):
-            keys = hashes[:, end] - hashes[:, start] * FACTOR ** np.uint64(end - start)
+    def find(self, hashes: np.ndarray) -> list[list[tuple[int, np.ndarray, np.ndarray]]]:
+        """For each end within words of one length: starts, each with the words that have a piece there, and its number."""
+        count, length = len(hashes), hashes.shape[1] - 1
+        found: list[list[tuple[int, np.ndarray, np.ndarray]]] = [[] for _ in range(length + 1)]
+        for size in range(1, min(self.longest, length) + 1):
+            keys = (hashes[:, size:] - hashes[:, :-size] * FACTOR ** np.uint64(size)).T.ravel()
             maybe = np.flatnonzero(self.seen[(keys * FACTOR) >> np.uint64(64 - SLOTS)])
             at = np.minimum(np.searchsorted(self.keys, keys[maybe]), self.size - 1)
             right = self.keys[at] == keys[maybe]
-            yield start, maybe[right], self.ids[at[right]]
+            (start, word), ids = np.divmod(maybe[right], count), self.ids[at[right]]
+            cuts = (np.flatnonzero(np.diff(start)) + 1).tolist()
+            for a, b in zip([0, *cuts], [*cuts, len(start)]):
+                if b > a:
+                    found[start[a] + size].append((int(start[a]), word[a:b], ids[a:b]))
+        return found
 
 
 def by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, list[str]]]:
-    """Spans of the words' letters, start marks included, in groups of one length; with the word of each span."""
-    spans: dict[int, tuple[list[int], list[str]]] = {}
+    """Runs of letters in the words, each after a start mark, in groups of one length; with the word of each run."""
+    found: dict[int, tuple[list[int], list[str]]] = {}
     for i, word in enumerate(words):
         for letters in LETTERS.findall(word.decode().lower()):
-            letters = START + letters
-            for a in range(0, len(letters), SPAN):
-                own = spans.setdefault(len(letters[a : a + SPAN]), ([], []))
-                own[0].append(i)
-                own[1].append(letters[a : a + SPAN])
-    for at, texts in spans.values():
+            own = found.setdefault(len(letters), ([], []))
+            own[0].append(i)
+            own[1].append(START + letters)
+    for at, texts in found.values():
         yield np.array(at), texts
 
 
@@ -111,14 +116,18 @@ class LanguageModel:
         total = np.zeros((len(words), len(self.languages)))
         for at, texts in by_length(words):
             length = len(texts[0])
-            hashes = prefix_hashes(letters_of(texts, length))
+            ending, logs = index.find(prefix_hashes(letters_of(texts, length))), np.zeros((len(texts), len(self.languages)))
             forward = np.zeros((length + 1, len(texts), len(self.languages)))
             forward[0] = 1
             for end in range(1, length + 1):
-                forward[end] = forward[end - 1] * self.chance[-1]
-                for start, rows, ids in index.ending_at(hashes, end):
-                    forward[end][rows] += forward[start][rows] * self.chance[ids]
-            np.add.at(total, at, np.log(forward[length]))
+                now = forward[end]
+                now += forward[end - 1] * self.chance[-1]
+                for start, rows, ids in ending[end]:
+                    now[rows] += forward[start][rows] * self.chance[ids]
+                if end % RESCALED == 0 or end == length:
+                    logs += np.log(now)
+                    forward[max(0, end - index.longest) : end + 1] /= now.copy()
+            np.add.at(total, at, logs)
         return total
 
 
@@ -159,9 +168,8 @@ def learn_languages(docs: DataFrame, pieces: list[str], usable: Column, max_labe
                     times = np.bincount(codes, minlength=len(words)).astype(float)
                     own = total.setdefault(str(lang), np.zeros(len(pieces)))
                     for at, texts in by_length(words):
-                        hashes = prefix_hashes(letters_of(texts, len(texts[0])))
-                        for end in range(1, len(texts[0]) + 1):
-                            for _, which, ids in index.ending_at(hashes, end):
+                        for ending in index.find(prefix_hashes(letters_of(texts, len(texts[0])))):
+                            for _, which, ids in ending:
                                 np.add.at(own, ids, times[at[which]])
         for lang, own in total.items():
             used = np.flatnonzero(own)
@@ -185,26 +193,24 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     ``docs`` are ignored.
     """
     light = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    names = np.array([*model.languages, UNKNOWN])
+    if not model.languages:
+        return light.select(F.col("id").alias(id_col), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    names, most = np.array([*model.languages, UNKNOWN]), WORD_MEMORY // (OVERHEAD + 8 * len(model.languages))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, known = PieceIndex(model.pieces), {}
         for batch in batches:
             for part in slices(batch, "text"):
                 codes, ends, words = encode_words([words_of(t) for t in texts_of(part, "text")])
-                if len(known) > MAX_WORDS:
+                if len(known) > most:
                     known.clear()
                 new = [w for w in words if w not in known]
                 known.update(zip(new, map(bytes, model.score_words(index, new))))
-                of_words = np.frombuffer(b"".join(map(known.__getitem__, words))).reshape(len(words), -1)
+                of_words = np.frombuffer(b"".join(map(known.__getitem__, words))).reshape(len(words), len(model.languages))
                 total = sum_by_doc(of_words[codes] if len(codes) else np.zeros((0, len(model.languages))), ends)
-                best = np.full(part.num_rows, -1)
-                score = np.zeros(part.num_rows)
-                if model.languages:
-                    share = np.exp(total - total.max(axis=1, keepdims=True))
-                    some = total.any(axis=1)
-                    best[some] = share.argmax(axis=1)[some]
-                    score[some] = (1 / share.sum(axis=1))[some]
+                share, some = np.exp(total - total.max(axis=1, keepdims=True)), total.any(axis=1)
+                best = np.where(some, share.argmax(axis=1), -1)
+                score = np.where(some, 1 / share.sum(axis=1), 0.0)
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(names[best].tolist(), pa.string()), pa.array(score)], names=["id", "lang_pred", "score"])
 
     return light.mapInArrow(run, f"id {light.schema['id'].dataType.simpleString()}, lang_pred string, score double").withColumnRenamed("id", id_col)

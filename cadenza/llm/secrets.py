@@ -11,6 +11,7 @@ All steps are DataFrame operations.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -32,11 +33,28 @@ DOCUMENTATION = r"(?i)example|sample|placeholder|xxxx"
 SPAN = "struct<start:int,rank:int,end:int,kind:string,text:string>"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out a single time."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def in_blocks(array: Column) -> Column:
+    """An array cut into about as many blocks as each of them has entries, so that work on single blocks stays small."""
+
+    def cut(whole: Column) -> Column:
+        size = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(whole))).cast("int"))
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(whole)), size)
+        return once(size, lambda n: F.transform(starts, lambda start: F.slice(whole, start, n)))
+
+    return once(array, cut)
+
+
 def find_spans(text: Column, pattern: str, group: int, least: int, rank: int, kind: str) -> Column:
     """Matches from left to right without overlap, as an array of spans in characters.
 
     The text between the matches gives their places. Matches whose ``group`` is
-    shorter than ``least`` still use up their text, but are left out.
+    shorter than ``least`` still use up their text, but are left out. Appending to an
+    array copies it, so spans are gathered block by block.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     parts = F.arrays_zip(found.alias("match"), F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"), F.split(text, pattern, -1).alias("gap"))
@@ -47,12 +65,24 @@ def find_spans(text: Column, pattern: str, group: int, least: int, rank: int, ki
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), part["match"].alias("text"))
         return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans")).cast(f"struct<at:int,spans:array<{SPAN}>>")
-    spans = F.aggregate(F.filter(parts, lambda p: p["match"].isNotNull()), start, lambda s, p: add(s, p).cast(f"struct<at:int,spans:array<{SPAN}>>"))["spans"]
+    none, one, many = F.array().cast(f"array<{SPAN}>"), f"struct<at:int,spans:array<{SPAN}>>", f"struct<at:int,blocks:array<array<{SPAN}>>>"
+    start = lambda at: F.struct(at.alias("at"), none.alias("spans")).cast(one)
+
+    def add_block(state: Column, block: Column) -> Column:
+        own = F.aggregate(block, start(state["at"]), lambda s, p: add(s, p).cast(one))
+        return once(own, lambda o: F.struct(o["at"].alias("at"), F.concat(state["blocks"], F.array(o["spans"])).alias("blocks")))
+
+    blocks = in_blocks(F.filter(parts, lambda p: p["match"].isNotNull()))
+    empty = F.struct(F.lit(0).alias("at"), F.array().alias("blocks")).cast(many)
+    spans = F.flatten(F.aggregate(blocks, empty, lambda s, b: add_block(s, b).cast(many))["blocks"])
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
+def reach(spans: Column) -> Column:
+    """Spans in blocks, each with the stretch of text that it covers."""
+    return F.transform(in_blocks(spans), lambda b: F.struct(F.array_min(F.transform(b, lambda s: s["start"])).alias("start"), F.array_max(F.transform(b, lambda s: s["end"])).alias("end"), b.alias("spans")))
+
+
 def highest_entropy(string: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits a character, of any window of a string.
 
@@ -113,8 +143,9 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     found = [find_spans(text, *rule, rank, kind) for rank, (kind, rule) in enumerate(KNOWN.items())]
     rows = rows.select("id", F.array_sort(F.concat(*found)).alias("known"), find_spans(text, CANDIDATE, 0, WINDOW, len(KNOWN), ENTROPY).alias("candidates"))
-    overlaps = lambda c: F.exists("known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"]))
-    random = F.filter("candidates", lambda c: ~overlaps(c) & looks_random(c["text"]))
+    cross = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    overlaps = lambda blocks, c: F.exists(blocks, lambda b: cross(b, c) & F.exists(b["spans"], lambda k: cross(k, c)))
+    random = once(reach(F.col("known")), lambda blocks: F.filter("candidates", lambda c: ~overlaps(blocks, c) & looks_random(c["text"])))
     return rows.select(F.col("id").alias(id_col), "known", F.array_sort(F.concat("known", random)).alias("secrets"))
 
 

@@ -99,7 +99,7 @@ class Merges:
             same = next((i for i, (a, b) in enumerate(zip(before, data)) if a != b), min(len(before), len(data)))
             counts, last, before = counts[: same + 1], last[: same + 1], data
             self._fill(data, counts, last)
-            self.tables[piece] = bytes(counts) if counts[-1] < 256 else tuple(counts)
+            self.tables[piece] = bytes(counts) if max(counts) < 256 else tuple(counts)  # counts may fall
 
     def _fill(self, data: bytes, counts: list[int], last: list[bytes]) -> None:
         """Carry on the count and the last token of each prefix up to the end of ``data``."""

@@ -78,6 +78,19 @@ def test_token_counts_equal_the_library(odd):
     assert table == [count(text[:n]) for n in range(len(text) + 1)]
 
 
+def test_counts_that_fall_along_a_piece():
+    """A letter more can make for fewer tokens, so the last count of a piece isn't always its highest."""
+    merges, rng = token_counts.Merges(tokenizer_file("byte_bpe_50k.json")), random.Random(3)
+    while True:
+        word = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=520))
+        counts = token_counts.prefix_table(merges, word)
+        fall = next((i for i in range(1, len(counts)) if counts[i - 1] == 256 and counts[i] == 255), None)
+        if fall:
+            break
+    merges.tables.clear()
+    assert token_counts.prefix_table(merges, word[:fall]) == counts[: fall + 1]
+
+
 def test_quality_counts_by_brute_force(odd):
     got = by_id(quality.assess(odd, None))
     for i, text in enumerate(ODD):
@@ -126,6 +139,32 @@ def test_language_sums_all_segmentations():
     assert got == pytest.approx([math.log(total("▁abab")), math.log(total("▁b")), 0, math.log(total("▁caba"))])
 
 
+def test_long_words_sum_all_segmentations_too():
+    rng = random.Random(1)
+    pieces = ["▁", "a", "b", "ab", "▁a", "babababababab", "aabbaabbaabbaabb"]
+    chance = rng.random() * np.ones((8, 2)) / 50 + np.arange(16).reshape(8, 2) / 100
+    model = language_id.LanguageModel(["x", "y"], pieces, chance)
+    word = "ba" * 10 + "".join(rng.choices("ab", k=24)) + "aabb" * 4
+    assert len(word) == 60
+    for k in (0, 1):
+        total = [1.0]
+        for end in range(1, 62):
+            text = ("▁" + word)[:end]
+            total.append(total[-1] * chance[-1, k] + sum(total[end - len(p)] * chance[i, k] for i, p in enumerate(pieces) if text.endswith(p)))
+        assert model.score_words(language_id.PieceIndex(pieces), [word.encode()])[0, k] == pytest.approx(math.log(total[-1]))
+    assert np.isfinite(model.score_words(language_id.PieceIndex(pieces), [b"ab" * 5_000])).all()
+
+
+def test_texts_without_letters_or_languages_are_undetermined(spark):
+    texts = [None, "", "½", "②", "10²", "Ⅷ", "12 !", "x½"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    pieces = ["a", "x", "▁"]
+    none = language_id.learn_languages(docs, pieces, F.lit(True))
+    assert none.languages == [] and {(r["lang_pred"], r["score"]) for r in language_id.identify(docs, none).collect()} == {("und", 0.0)}
+    one = language_id.LanguageModel(["de"], pieces, np.full((4, 1), 0.25))
+    assert [by_id(language_id.identify(docs, one))[i]["lang_pred"] for i in range(8)] == ["und"] * 7 + ["de"]
+
+
 def test_language_of_held_out_documents(spark, data_root, odd):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
@@ -195,6 +234,19 @@ def test_known_secrets_by_plain_patterns(spark):
     assert got[4]["all"].startswith("entropy:4:28,") and got[5]["all"] == got[6]["all"] == ""
 
 
+def test_texts_full_of_checksums(spark):
+    # Checksums and random strings made up for the test.
+    digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    lines = [digest(i) if i % 3 else "Zx9Qw3Er7Ty1Ui5Op2As8Df4" for i in range(3_000)]
+    found = secrets.scan_secrets(spark.createDataFrame([(1, "é " + "\n".join(lines))], "doc_id long, text string"))
+    want, at = [], 2
+    for i, line in enumerate(lines):
+        want.append(f"{'hex' if i % 3 else 'entropy'}:{at}:{at + len(line)}")
+        at += len(line) + 1
+    row = found.select(secrets.describe(F.col("known")).alias("known"), secrets.describe(F.col("secrets")).alias("all")).first()
+    assert row["all"] == ",".join(want) and row["known"] == ",".join(w for w in want if w.startswith("hex"))
+
+
 def test_random_letters_and_keys_beside_documentation(spark):
     # All keys are made up for the test.
     texts = {
@@ -230,6 +282,37 @@ def test_page_text(spark):
     assert {r["page_id"]: r["text"] for r in got.collect()} == {1: "A & B one two three four", 2: "First story", 3: "Second story", 4: "", 5: "", 6: "cut off &am"}
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<article><p class='notice'>Note<p>Real text</article>", "Real text"),
+        ("<article class='has-sidebar'><div class='content no-comments'>All of it</div></article>", "All of it"),
+        ("<div class='modal sidebar'><article>Only one</article></div>", "Only one"),
+        ("<main><p>Vote now</p><article><h1>A</h1>long story</article><article>Teaser</article></main>", "A long story"),
+        ("<article>Story<section class='comments'><article>I am a much longer comment than that</article></section></article>", "Story"),
+        ("<article><ul><li class=ad>Buy<li>One<ul><li>Two</ul><li>Three</ul><p>End", "One Two Three End"),
+        ("<article><table><tr><td class='site-footer'>x<td>a<tr><td>b</table><dl><dt>c<dd class=promo>y<dt>d</dl></article>", "a b c d"),
+        ("<main>Plain <b>main</b></main><p>Else</p>", "Plain main"),
+        ("<article><p>a<div>b</div>c</p>d</article>", "a b c d"),
+        ("<div role=article>by <i>role</i></div><div role=banner>no</div>", "by role"),
+    ],
+)
+def test_the_article_is_kept_whole(html, text):
+    assert html_text.main_text(*html_text.read_lines(f"<html><body><nav>Menu</nav>{html}"), None) == text
+
+
+def test_pages_read_by_their_markup_alone(spark, data_root):
+    """A second reading of the table's pages: tags are cut out of the text between the article's marks."""
+    from html import unescape
+
+    pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()}
+    for page in pages.collect():
+        article = re.search("<article>(.*)</article>", page["html"], re.S)[1]
+        blocks = re.split("<(?!/?b>)[^>]*>", article)
+        assert got[page["page_id"]] == " ".join(" ".join(unescape(re.sub("</?b>", "", x)).split()) for x in blocks if x.strip())
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     for _ in range(200):
         a, b = ([random.choice("abcd") for _ in range(random.randrange(9))] for _ in range(2))
