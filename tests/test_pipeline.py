@@ -166,7 +166,7 @@ def test_stream_survives_restarts_and_matches_batch(spark, small, data_root):
     first_id = run(staged[:2])
     # A re-run epoch is recognised by its tag and skipped.
     assert wh.has_tag(Epoch(f"test-plays:{first_id}", 0))
-    assert incremental.load_plays(wh, small.plays, tag=f"test-plays:{first_id}:0") is None
+    assert incremental.load_plays(wh, small.plays, tag=Epoch(f"test-plays:{first_id}", 0)) is None
     assert run(staged) == first_id  # restart with the same checkpoint once more files arrived
 
     model = build_model(spark, small)
