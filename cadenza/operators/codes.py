@@ -45,8 +45,16 @@ def to_code(value: Column, codes: list[str]) -> Column:
 
 
 def standardize(feed: DataFrame, name: str) -> DataFrame:
-    """The feed ``name`` with its coded columns in standard spelling; all else, unknown values included, is unchanged."""
-    return feed.withColumns({c: F.coalesce(to_code(F.col(c), codes), F.col(c)) for c, codes in CODED_COLUMNS[name].items()})
+    """The feed ``name`` with its coded columns in standard spelling; all else, unknown values included, is unchanged.
+
+    Codes are worked out for the distinct values of a column and joined to its rows.
+    """
+    columns = feed.columns
+    for column, codes in CODED_COLUMNS[name].items():
+        values = feed.select(F.col(column).alias("spelling")).distinct()
+        found = values.withColumn("code", to_code(F.col("spelling"), codes)).where("code != spelling")
+        feed = feed.join(found, F.col(column) == F.col("spelling"), "left").withColumn(column, F.coalesce("code", column)).select(columns)
+    return feed
 
 
 def code_mapping(feeds: dict[str, DataFrame]) -> DataFrame:

@@ -80,3 +80,9 @@ def test_standardizing_again_changes_nothing(spark):
     want = [(1, "a", "MX", "Hip-Hop"), (2, "b", None, "R&B"), (3, "c", "USA", ""), (4, "d", "MX", "Hip-Hop")]
     assert canonical(once.collect()) == canonical(want)
     assert canonical(codes.standardize(once, "artists").collect()) == canonical(want)
+
+
+def test_spelling_is_worked_out_for_distinct_values_only(spark, small):
+    plan = codes.standardize(small.plays, "plays")._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    worked_out = next(i for i, line in enumerate(plan) if "ArrowEvalPython" in line)
+    assert "Aggregate [device_type" in plan[worked_out + 1] or "Aggregate [spelling" in plan[worked_out + 1]
