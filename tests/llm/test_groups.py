@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -47,6 +49,20 @@ def test_no_near_pair_is_missed(spark):
     assert {frozenset(r) for r in got} == want
 
 
+def test_fingerprints_bit_by_bit(spark):
+    random.seed(8)
+    texts = ["", "One", "one two", "É é\x1cx", *(" ".join(random.choices(["a", "B", "ñ", "d\t", "ee"], k=n)) for n in range(3, 60))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["bits"] for r in simhash.fingerprints(docs).collect()}
+    for i, text in enumerate(texts):
+        small = "".join(c.lower() if c.isascii() else c for c in text)
+        words = re.findall(r"[^\x20\x09-\x0D]+", small)
+        shingles = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        bits = sum(1 << k for k in range(64) if 2 * sum(h >> k & 1 for h in hashes) > len(hashes))
+        assert got[i] % (1 << 64) == bits
+
+
 def test_near_duplicates_of_odd_rows(spark):
     texts = [None, "", " \n", "One two", "one\tTWO", "a b c d e f g h", "A b  c d e f g h", "something else entirely now"]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, bits string")
@@ -66,6 +82,8 @@ def test_exact_duplicates_by_brute_force(spark):
     want = {i: (min(g)[1], len(g) + any(j == 3 for _, j in g)) for g in groups.values() for _, i in g}
     got = exact_dedup.exact_duplicates(docs).collect()
     assert len(got) == len(rows) + 1 and all((r["keep_id"], r["group_size"]) == want[r["doc_id"]] for r in got)
+    plain = lambda i: re.sub(r"[\x20\x09-\x0D]", "", texts[i] or "")
+    assert all(r["kept"] == (r["doc_id"] == want[r["doc_id"]][0]) and r["text_sha256"] == hashlib.sha256(plain(r["doc_id"]).encode()).hexdigest() for r in got)
     kept = exact_dedup.drop_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted({k for k, _ in want.values()})
 

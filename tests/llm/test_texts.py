@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.llm import bpe_codec, html_text, language_id, language_model, quality, secrets, token_counts
+from cadenza.llm import bpe_codec, html_text, language_id, language_model, quality, queries, secrets, token_counts
 
 WHITE = re.compile(r"[\x20\x09-\x0D]+")
 random.seed(5)
@@ -234,6 +234,18 @@ def test_known_secrets_by_plain_patterns(spark):
     assert got[4]["all"].startswith("entropy:4:28,") and got[5]["all"] == got[6]["all"] == ""
 
 
+def test_secrets_of_all_documents_by_plain_patterns(spark, data_root):
+    """The query's counts and digests, from a second search with Python's own patterns."""
+    folder = f"{data_root}/sf0.01"
+    got = by_id(queries.find_secrets(spark, folder))
+    rules = [("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 8), ("access", re.compile("AKIA[A-Z0-9]+"), 0, 16), ("hex", re.compile("[0-9a-f]+"), 0, 32)]
+    for row in spark.read.parquet(f"{folder}/documents.parquet").collect():
+        spans = sorted((m.start(), rank, kind, m.end()) for rank, (kind, rule, group, least) in enumerate(rules) for m in rule.finditer(row["text"] or "") if len(m[group]) >= least)
+        found = got[row["doc_id"]]
+        assert [found[f"n_{kind}"] for kind, *_ in rules] == [sum(s[2] == kind for s in spans) for kind, *_ in rules]
+        assert found["base_sha256"] == hashlib.sha256(",".join(f"{kind}:{a}:{b}" for a, _, kind, b in spans).encode()).hexdigest()
+
+
 def test_texts_full_of_checksums(spark):
     # Checksums and random strings made up for the test.
     digest = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
