@@ -28,7 +28,7 @@ MIN_SCORE = 0.5
 FEATURES = {
     "words": 0, "word_length": 0, "symbols": -1, "repeated_words": -1, "repeated_lines": -1,
     "distinct_words": 0, "capitals": -1, "exclamations": -1, "digits": 0, "letters": 0, "words_a_line": 0,
-}
+}
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Odd 64-bit factors: one for each word of a window, and one for the document.
 FACTORS = np.random.default_rng(8).integers(1, 1 << 63, WINDOW + 1, np.uint64) | np.uint64(1)
@@ -77,7 +77,7 @@ def measure(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         features.append((
             np.log1p(n_words[i]), chars / n, symbols / c, repeated[i] / n, again / k,
             distinct[i] / n, without(CAPITALS) / c, text.count("!") / c, without(DIGITS) / c, 1 - ascii_marks / c, n_words[i] / k,
-        ))
+        ))
     return np.array(counts, np.int64).reshape(-1, len(COUNTS)), np.array(features, float).reshape(-1, len(FEATURES))
 
 
@@ -97,7 +97,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LA
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
         .select("doc_id", F.col("quality").cast("double").alias("good"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(max_labelled)
-    )
+    )
     light = docs.select("doc_id", F.col("text").cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

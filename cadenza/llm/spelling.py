@@ -279,7 +279,7 @@ def spelling_variants(docs: DataFrame, worn: int = WORN, id_col: str = "doc_id",
     is_form = F.col("near_n") >= MORE * F.col("n")
     found = words.join(near_words(words), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), *(F.when(is_form, F.col(c)).alias(name) for c, name in (("near", "form"), ("near_n", "form_n")))
-    ).checkpoint()
+    ).checkpoint()
     most = words.agg(F.max("n")).first()[0] or 1
     roots = last_forms(found.where("form is not null"), int(math.log(most, MORE)) + 1)
     return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

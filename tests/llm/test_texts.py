@@ -23,7 +23,7 @@ ODD = [
     "<|endoftext|> Hi<|startoftext|>You <|ENDOFTEXT|>", "a\x00b \x1c c d e", "ñ ≠ ́x", "İ ΣΑΣ ß",
     "the, the. THE!! the### (the) 12,345.67", "same text here", "same text here", "one two three four five six seven eight " * 4,
     *("".join(random.choice("aab the'slt\n\t!é́0 ") for _ in range(random.randrange(900))) for _ in range(40)),
-]
+]
 
 
 def tokenizer_file(name):
@@ -215,7 +215,7 @@ def test_known_secrets_by_plain_patterns(spark):
     texts = [
         None, "", 'é "password": "abc" token=\'AbCd1234_.-\' Secret = \'token\': \'abcdefghij\'', "AKIAABCDEFGHIJKL12 AKIAQ AKIA",
         "key Zx9Qw3Er7Ty1Ui5Op2As8Df4 " + "f" * 40 + " API_KEY:  " + "a" * 9 + " apikey=0123", "550e8400-e29b-41d4-a716-446655440000", "internationalizationally",
-    ]
+    ]
     rules = {
         "assign": (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
         "access": ("AKIA[A-Z0-9]+", 0, 16),
@@ -289,7 +289,7 @@ def test_page_text(spark):
         (2, "http://g/a/1", page.format("<p>Site name</p><p>First story</p><p>Vote now</p>")),
         (3, "https://g/a/2?x=1", page.format("<p>Site name</p><p>Second story</p><p>Vote now</p>")),
         (4, None, None), (5, "http://h/a/9", ""), (6, "http://k/", "<p>cut <b>off &am"),
-    ]
+    ]
     got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(1))
     assert {r["page_id"]: r["text"] for r in got.collect()} == {1: "A & B one two three four", 2: "First story", 3: "Second story", 4: "", 5: "", 6: "cut off &am"}
 
