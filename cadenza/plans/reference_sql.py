@@ -597,7 +597,7 @@ _DICTIONARY = [
     ("dim_track", "dim_track", "track_sk* INT, track_id STRING, track_name STRING, artist_sk INT, genre STRING, duration_seconds INT, album STRING, release_date DATE"),
     ("dim_user", "dim_user", "user_sk* INT, user_id STRING, name STRING, country STRING, region STRING, age INT, gender STRING, signup_date DATE, valid_from! DATE, valid_to! DATE, is_current! BOOLEAN"),
     ("fact_streams", "fact_streams", "stream_sk* BIGINT, user_sk INT, track_sk INT, date_sk INT, listened_seconds INT, play_count INT, was_skipped BOOLEAN, device_type STRING"),
-]
+]
 
 
 def _described(table: str, rows: str, columns: str) -> str:
