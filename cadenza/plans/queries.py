@@ -14,8 +14,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cadenza.operators import audience, calendar, checks, codes, dimensions, facts, reports, scd2, sessions
-from cadenza.plans import catalog, incremental, refresh, rollup, sketches
+from cadenza.operators import audience, calendar, checks, codes, dimensions, facts, recommendations, reports, scd2, sessions
+from cadenza.plans import catalog, erasure, incremental, refresh, rollup, sketches
 from cadenza.plans.model import build_dimensions, judge_all_plays
 from cadenza.schemas import CALENDAR_DAYS, CALENDAR_START, DEFAULT_HORIZON, SOURCE_SCHEMAS, conform
 from cadenza.session import checkpoint_root, scratch_dir
@@ -36,6 +36,8 @@ CHANGES_CUTOFF = dt.datetime(2025, 1, 1)
 PLAYS_CUTOFF = dt.datetime(2025, 7, 1)
 # Listeners who signed up and tracks released from this day on arrive after their plays.
 LATE_ARRIVALS = dt.date(2025, 1, 1)
+# Recommendations learn from the plays before this day.
+LEARN_BEFORE = dt.date(2025, 10, 1)
 
 
 # -- dimensions --------------------------------------------------------------
@@ -222,6 +224,14 @@ def artist_monthly_listeners(spark: SparkSession, source_root: str) -> DataFrame
     return audience.listeners_by_day(plays.where(F.col("play_date") >= CALENDAR_START).join(of_artist, "track_sk"))
 
 
+def recommend_tracks(spark: SparkSession, source_root: str) -> DataFrame:
+    """Ten tracks for every listener that they haven't played yet, learnt from what all listeners play."""
+    src = read_sources(spark, source_root)
+    _, dim_track, dim_user, _ = build_dimensions(src, DEFAULT_HORIZON, persist=False)
+    plays = judge_all_plays(src, dim_user, dim_track, DEFAULT_HORIZON).where("is_fact")
+    return recommendations.recommend_tracks(plays, dim_user, dim_track, LEARN_BEFORE)
+
+
 # -- stored warehouse --------------------------------------------------------
 
 def refresh_warehouse(spark: SparkSession, source_root: str) -> DataFrame:
@@ -336,6 +346,14 @@ def release_rejected_plays(spark: SparkSession, source_root: str) -> DataFrame:
     return incremental.release_rejected_plays(warehouse, src.listeners, src.region_changes, src.tracks)
 
 
+def erase_listeners(spark: SparkSession, source_root: str) -> DataFrame:
+    """Every tenth listener number asks to be forgotten by a loaded warehouse; what was removed for each."""
+    src = read_sources(spark, source_root)
+    warehouse = Warehouse(spark, scratch_dir(spark, "warehouse"))
+    refresh.refresh_warehouse(spark, src, warehouse)
+    return erasure.erase_listeners(warehouse, src.listeners.where("user_no % 10 = 0"))
+
+
 def weekly_top_artists_rollup(spark: SparkSession, source_root: str) -> DataFrame:
     """The report of every week from stored sums, after a first load and one of later changes and plays."""
     src = read_sources(spark, source_root)
