@@ -10,12 +10,13 @@ seen before, and learn online from each bit's error.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 ORDERS = (1, 2, 3, 99)
-SLOT_BITS = 18
+#: Slots of a context grow with the vocabulary between these powers of two; at most, a model takes 20 MB.
+LEAST_BITS, MOST_BITS = 16, 20
 #: Longer words are spelled in spans of so many bytes.
 SPAN = 32
 END = b"\n"
@@ -37,8 +38,8 @@ def spans_of(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return table[order], sizes[order], np.array(owner, np.int64)[order]
 
 
-def bits_of(table: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For every bit of every place: how many rows still have it, the bit, and each context's slot."""
+def bits_of(table: np.ndarray, sizes: np.ndarray, slot_bits: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For every bit of every place: how many rows still have it, the bit, and each context's slot among ``2 ** slot_bits``."""
     before = np.zeros((len(table), len(ORDERS)), np.uint64)
     for i in range(SPAN):
         alive = int(np.searchsorted(-sizes, -i, "left"))
@@ -54,7 +55,7 @@ def bits_of(table: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np.ndar
         node = np.ones(alive, np.uint64)
         for b in range(7, -1, -1):
             bit = (table[:alive, i] >> b) & 1
-            slots = ((before[:alive] + node[:, None]) * FACTOR) >> np.uint64(64 - SLOT_BITS)
+            slots = ((before[:alive] + node[:, None]) * FACTOR) >> np.uint64(64 - slot_bits)
             yield alive, bit, slots.astype(np.int64)
             node = node * np.uint64(2) + bit
 
@@ -62,13 +63,19 @@ def bits_of(table: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np.ndar
 def count_bits(words: list[bytes], counts: np.ndarray) -> None:
     """Add the bits of some words to ``counts``, an array of contexts, slots and the two bits."""
     table, sizes, _ = spans_of(words)
-    for _, bit, slots in bits_of(table, sizes):
+    for _, bit, slots in bits_of(table, sizes, slot_bits_of(counts)):
         for k in range(len(ORDERS)):
             np.add.at(counts[k].reshape(-1), slots[:, k] * 2 + bit, np.float32(1))
 
 
-def no_counts() -> np.ndarray:
-    return np.zeros((len(ORDERS), 1 << SLOT_BITS, 2), np.float32)
+def no_counts(vocabulary: int) -> np.ndarray:
+    """Counts for a vocabulary of so many words: one slot a context for every four of them."""
+    bits = min(MOST_BITS, max(LEAST_BITS, (vocabulary // 4).bit_length()))
+    return np.zeros((len(ORDERS), 1 << bits, 2), np.float32)
+
+
+def slot_bits_of(table: np.ndarray) -> int:
+    return table.shape[1].bit_length() - 1
 
 
 @dataclass
@@ -79,19 +86,23 @@ class Speller:
     weights: np.ndarray
 
     @classmethod
-    def learn(cls, counts: np.ndarray, sample: list[bytes]) -> Speller:
-        """Predictions from counts, and weights that learn online from the bits of ``sample``.
+    def of(cls, counts: np.ndarray) -> Speller:
+        """Predictions from counts; all contexts weigh the same."""
+        ones, total = counts[:, :, 1], counts.sum(axis=2)
+        chance = (ones + 0.2) / (total + 0.4)
+        return cls(np.log(chance / (1 - chance)).astype(np.float32), total > 0, np.full((len(ORDERS) + 1, len(ORDERS)), 1 / len(ORDERS)))
 
-        The sample should be words that the counts leave out, so that the weights
+    def refined(self, words: list[bytes]) -> Speller:
+        """The same predictions with weights that have learnt online from the bits of ``words``.
+
+        These should be words that the counts leave out, so that the weights
         learn how far each context can be trusted with new words.
         """
-        ones, total = counts[:, :, 1], counts.sum(axis=2)
-        chance = (ones + 0.2) / (total + 0.4)
-        model = cls(np.log(chance / (1 - chance)).astype(np.float32), total > 0, np.full((len(ORDERS) + 1, len(ORDERS)), 1 / len(ORDERS)))
-        for _ in range(PASSES if sample else 0):
-            for part in range(0, len(sample), 500):
-                table, sizes, _ = spans_of(sample[part : part + 500])
-                for _, bit, slots in bits_of(table, sizes):
+        model = replace(self, weights=self.weights.copy())
+        for _ in range(PASSES):
+            for part in range(0, len(words), 500):
+                table, sizes, _ = spans_of(words[part : part + 500])
+                for _, bit, slots in bits_of(table, sizes, slot_bits_of(self.seen)):
                     inputs, gate, chance = model.predict(slots)
                     slope = np.zeros_like(model.weights)
                     np.add.at(slope, gate, (bit - chance)[:, None] * inputs)
@@ -109,7 +120,7 @@ class Speller:
         """The log10 probability of spelling each word."""
         table, sizes, owner = spans_of(words)
         total = np.zeros(len(table))
-        for alive, bit, slots in bits_of(table, sizes):
+        for alive, bit, slots in bits_of(table, sizes, slot_bits_of(self.seen)):
             chance = self.predict(slots)[2]
             total[:alive] += np.log10(np.where(bit == 1, chance, 1 - chance))
         return np.bincount(owner, total, len(words))

@@ -64,7 +64,7 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all documents, learnt from six sevenths of them."""
     held_out = id_check(7) == 2
     found = language_model.score_texts(read_table(spark, folder, "documents"), ~held_out)
-    return found.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return found.select("doc_id", (~F.col("learnt")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,13 +8,13 @@ import os
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.llm import bpe_codec, html_text, language_id, language_model, quality, queries, secrets, token_counts
+from cadenza.llm import bit_mixing, bpe_codec, html_text, language_id, language_model, quality, queries, secrets, token_counts
 
 WHITE = re.compile(r"[\x20\x09-\x0D]+")
 random.seed(5)
@@ -201,6 +201,40 @@ def test_scores_by_brute_force(spark, data_root):
         assert got[i]["base_score"] == pytest.approx(base) and got[i]["score"] < 0
 
 
+def test_model_scores_word_by_word(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select(F.col("doc_id").alias("id"), "text", (F.col("doc_id") % 5 > 0).alias("learn"))
+    got = by_id(language_model.score_texts(docs, F.col("learn"), "id").withColumnRenamed("id", "doc_id"))
+    kinds, texts = language_model._learn_kinds(docs), {r["id"]: (r["learn"], r["text"] or "") for r in docs.collect()}
+    words = {i: language_model.split_words(text) for i, (_, text) in texts.items()}
+    n = defaultdict(lambda: np.zeros(language_model.KINDS))
+    for i, own in words.items():
+        kind = sum(kinds[:, zlib.crc32(w) % language_model.BUCKETS] for w in own).argmax()
+        for w in own:
+            n[w][kind] += texts[i][0]
+    by_kind, distinct = sum(n.values()), sum(1 for x in n.values() if x.any())
+    speller = language_model._learn_spelling(spark.createDataFrame([(bytearray(w), int(x.sum())) for w, x in n.items()], "word binary, n long"), distinct)
+    spelt = dict(zip(n, 10 ** speller.log_chance(list(n))))
+    total, d, prior = by_kind.sum(), language_model.DISCOUNT, language_model.PRIOR
+    for i in sorted(words, key=lambda i: len(words[i]))[::7]:
+        # Six kinds, each without and with a memory of the text; all weigh alike but for the kinds' shares.
+        by_model, used = np.tile(np.log10((by_kind + 1) / (by_kind + 1).sum()), (2, 1)) - np.log10(2), Counter()
+        for at, w in enumerate(words[i]):
+            base = max(n[w].sum() - d, 0) / total + d * distinct / total * spelt[w]
+            chance = (n[w] + prior * base) / (by_kind + prior)
+            by_model[0] += np.log10(chance)
+            by_model[1] += np.log10((language_model.MEMORY * chance + used[w]) / (language_model.MEMORY + at))
+            used[w] += 1
+        score = by_model.max() + np.log10((10 ** (by_model - by_model.max())).sum())
+        assert got[i]["score"] == pytest.approx(score, rel=2e-3)
+        size = len(texts[i][1].encode())
+        assert got[i]["bits_per_byte"] == (pytest.approx(-got[i]["score"] * math.log2(10) / size) if size else None)
+
+
+def test_spelling_tables_grow_with_the_vocabulary():
+    sizes = [bit_mixing.no_counts(n).shape[1] for n in (0, 10**6, 3 * 10**6, 10**9)]
+    assert sizes == [1 << 16, 1 << 18, 1 << 20, 1 << 20]
+
+
 def test_long_new_words_cost_by_their_length(spark):
     # The texts are made up for the test.
     random.seed(5)
