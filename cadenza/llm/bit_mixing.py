@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 ORDERS = (1, 2, 3, 99)
-#: Slots of a context grow with the vocabulary between these powers of two; at most, a model takes 20 MB.
+#: Slots of a context grow with the vocabulary between these powers of two; at most, a model takes 16 MB.
 LEAST_BITS, MOST_BITS = 16, 20
 #: Longer words are spelled in spans of so many bytes.
 SPAN = 32
@@ -78,11 +78,15 @@ def slot_bits_of(table: np.ndarray) -> int:
     return table.shape[1].bit_length() - 1
 
 
+def mix(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The chance of a one."""
+    return np.clip(1 / (1 + np.exp(-np.einsum("ij,ij->i", inputs, weights))), 1e-5, 1 - 1e-5)
+
+
 @dataclass
 class Speller:
-    #: In the logistic domain, what each slot predicts.
+    #: In the logistic domain, what each slot predicts; zero only where it has seen nothing.
     stretched: np.ndarray
-    seen: np.ndarray
     weights: np.ndarray
 
     @classmethod
@@ -90,7 +94,9 @@ class Speller:
         """Predictions from counts; all contexts weigh the same."""
         ones, total = counts[:, :, 1], counts.sum(axis=2)
         chance = (ones + 0.2) / (total + 0.4)
-        return cls(np.log(chance / (1 - chance)).astype(np.float32), total > 0, np.full((len(ORDERS) + 1, len(ORDERS)), 1 / len(ORDERS)))
+        stretched = np.log(chance / (1 - chance)).astype(np.float32)
+        stretched[(stretched == 0) & (total > 0)] = 1e-30
+        return cls(stretched, np.full((len(ORDERS) + 1, len(ORDERS)), 1 / len(ORDERS)))
 
     def refined(self, words: list[bytes]) -> Speller:
         """The same predictions with weights that have learnt online from the bits of ``words``.
@@ -98,29 +104,28 @@ class Speller:
         These should be words that the counts leave out, so that the weights
         learn how far each context can be trusted with new words.
         """
-        model = replace(self, weights=self.weights.copy())
-        for _ in range(PASSES):
-            for part in range(0, len(words), 500):
-                table, sizes, _ = spans_of(words[part : part + 500])
-                for _, bit, slots in bits_of(table, sizes, slot_bits_of(self.seen)):
-                    inputs, gate, chance = model.predict(slots)
-                    slope = np.zeros_like(model.weights)
-                    np.add.at(slope, gate, (bit - chance)[:, None] * inputs)
-                    model.weights += RATE * slope / np.maximum(1, np.bincount(gate, minlength=len(slope)))[:, None]
-        return model
-
-    def predict(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The inputs, the gate that chooses the weights, and the chance of a one."""
-        contexts = np.arange(len(ORDERS))
-        inputs, gate = self.stretched[contexts, slots], self.seen[contexts, slots].sum(axis=1)
-        mixed = np.einsum("ij,ij->i", inputs, self.weights[gate])
-        return inputs, gate, np.clip(1 / (1 + np.exp(-mixed)), 1e-5, 1 - 1e-5)
+        weights = self.weights.copy()
+        for part in range(0, len(words), 2_000):
+            table, sizes, _ = spans_of(words[part : part + 2_000])
+            for _, bit, slots in bits_of(table, sizes, slot_bits_of(self.stretched)):
+                inputs, gate = self.inputs(slots)
+                chosen = np.eye(len(weights))[gate]
+                size = np.maximum(1, chosen.sum(axis=0))[:, None]
+                for _ in range(PASSES):
+                    weights += RATE * chosen.T @ ((bit - mix(inputs, weights[gate]))[:, None] * inputs) / size
+        return replace(self, weights=weights)
+
+    def inputs(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What each context predicts, and how many have seen the bit before: the gate that chooses the weights."""
+        inputs = self.stretched[np.arange(len(ORDERS)), slots]
+        return inputs, np.count_nonzero(inputs, axis=1)
 
     def log_chance(self, words: list[bytes]) -> np.ndarray:
         """The log10 probability of spelling each word."""
         table, sizes, owner = spans_of(words)
         total = np.zeros(len(table))
-        for alive, bit, slots in bits_of(table, sizes, slot_bits_of(self.seen)):
-            chance = self.predict(slots)[2]
+        for alive, bit, slots in bits_of(table, sizes, slot_bits_of(self.stretched)):
+            inputs, gate = self.inputs(slots)
+            chance = mix(inputs, self.weights[gate])
             total[:alive] += np.log10(np.where(bit == 1, chance, 1 - chance))
         return np.bincount(owner, total, len(words))

@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -212,7 +213,8 @@ def test_model_scores_word_by_word(spark, data_root):
         for w in own:
             n[w][kind] += texts[i][0]
     by_kind, distinct = sum(n.values()), sum(1 for x in n.values() if x.any())
-    speller = language_model._learn_spelling(spark.createDataFrame([(bytearray(w), int(x.sum())) for w, x in n.items()], "word binary, n long"), distinct)
+    shared, weights = language_model._learn_spelling(spark.createDataFrame([(bytearray(w), int(x.sum())) for w, x in n.items()], "word binary, n long"), distinct)
+    speller = replace(shared.value, weights=weights)
     spelt = dict(zip(n, 10 ** speller.log_chance(list(n))))
     total, d, prior = by_kind.sum(), language_model.DISCOUNT, language_model.PRIOR
     for i in sorted(words, key=lambda i: len(words[i]))[::7]:
