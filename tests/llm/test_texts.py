@@ -349,6 +349,14 @@ def test_the_article_is_kept_whole(html, text):
     assert html_text.main_text(*html_text.read_lines(f"<html><body><nav>Menu</nav>{html}"), None) == text
 
 
+def test_teasers_of_the_whole_site_are_not_the_story(spark):
+    # The pages are made up for the test.
+    page = "<p>Site</p><article><h2>Welcome</h2>{}</article><article><p>The longest teaser of all, on every page</p></article>"
+    rows = [(i, f"http://h/{i}", page.format(story)) for i, story in enumerate(["A fox ran", "Rain fell", "Nothing"])]
+    got = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(1))
+    assert [r["text"] for r in got.orderBy("page_id").collect()] == ["Welcome A fox ran", "Welcome Rain fell", "Welcome Nothing"]
+
+
 def test_pages_read_by_their_markup_alone(spark, data_root):
     """A second reading of the table's pages: tags are cut out of the text between the article's marks."""
     from html import unescape
