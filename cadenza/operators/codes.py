@@ -41,19 +41,22 @@ def to_code(value: Column, codes: list[str]) -> Column:
         # A batch holds few distinct values, so each is worked out once.
         return values.map({v: known.get(plain_spelling(v)) for v in values.dropna().unique()}).astype(object)
 
-    return look_up(value)
+    # Otherwise filters on codes would move ahead of distinct(), and every row would be looked up.
+    return look_up.asNondeterministic()(value)
 
 
 def standardize(feed: DataFrame, name: str) -> DataFrame:
     """The feed ``name`` with its coded columns in standard spelling; all else, unknown values included, is unchanged.
 
-    Codes are worked out for the distinct values of a column and joined to its rows.
+    Codes are worked out for the distinct values of a column. The variant spellings among
+    them are few, and are sent to the rows: dealt by their values, all rows of a common
+    one would meet in one task.
     """
     columns = feed.columns
     for column, codes in CODED_COLUMNS[name].items():
         values = feed.select(F.col(column).alias("spelling")).distinct()
         found = values.withColumn("code", to_code(F.col("spelling"), codes)).where("code != spelling")
-        feed = feed.join(found, F.col(column) == F.col("spelling"), "left").withColumn(column, F.coalesce("code", column)).select(columns)
+        feed = feed.join(F.broadcast(found), F.col(column) == F.col("spelling"), "left").withColumn(column, F.coalesce("code", column)).select(columns)
     return feed
 
 

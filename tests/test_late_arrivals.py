@@ -82,6 +82,16 @@ def test_standardizing_again_changes_nothing(spark):
     assert canonical(codes.standardize(once, "artists").collect()) == canonical(want)
 
 
+def test_rows_of_a_common_spelling_stay_spread(spark):
+    plays = spark.range(800).selectExpr("id play_id", "'Mobile' device_type").repartition(8, "play_id")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = codes.standardize(plays, "plays").groupBy(F.spark_partition_id(), "device_type").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(found) > 4 and {r["device_type"] for r in found} == {"mobile"}
+
+
 def test_spelling_is_worked_out_for_distinct_values_only(spark, small):
     plan = codes.standardize(small.plays, "plays")._jdf.queryExecution().optimizedPlan().toString().splitlines()
     worked_out = next(i for i, line in enumerate(plan) if "ArrowEvalPython" in line)
