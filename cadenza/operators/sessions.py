@@ -27,15 +27,21 @@ def _join_close(pieces: DataFrame, keys: list[str], gap: dt.timedelta) -> DataFr
     return numbered.groupBy(*keys, "session").agg(F.min("started_at").alias("started_at"), F.max("last_played_at").alias("last_played_at"), *sums).drop("session")
 
 
-def listening_sessions(plays: DataFrame, gap: dt.timedelta = GAP) -> DataFrame:
+def listening_sessions(plays: DataFrame, gap: dt.timedelta = GAP, tasks: int | None = None) -> DataFrame:
     """One row per session of ``plays`` (judged plays that are facts, each once).
 
+    ``tasks`` is how many share the work; see :func:`cadenza.session.tasks_for`.
+
     ``seconds`` leaves out plays without a listening time, and is NULL if none has one.
     """
     at = F.col("played_at")
+    # Dealt by day too, so that no task holds all plays of a busy listener.
+    deal = lambda rows, *keys: rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    plays = deal(plays.select("user_no", "play_date", "played_at", "was_skipped", "listened_seconds"), "user_no", "play_date")
     # Plays at one moment are one piece, so copies of a busy moment combine before they are ordered.
     moments = plays.groupBy("user_no", "play_date", at.alias("started_at"), at.alias("last_played_at")).agg(
         F.count("*").alias("plays"), F.count_if("was_skipped").alias("skipped"), F.sum(F.col("listened_seconds").cast("long")).alias("seconds")
     )
-    found = _join_close(_join_close(moments, ["user_no", "play_date"], gap).drop("play_date"), ["user_no"], gap)
+    of_days = _join_close(moments, ["user_no", "play_date"], gap).drop("play_date")
+    found = _join_close(deal(of_days, "user_no"), ["user_no"], gap)
     return found.select(business_key(USER_PREFIX, "user_no").alias("user_id"), "started_at", "last_played_at", "plays", "skipped", "seconds")

@@ -18,7 +18,7 @@ from cadenza.operators import audience, calendar, checks, codes, dimensions, fac
 from cadenza.plans import catalog, erasure, incremental, refresh, rollup, sketches
 from cadenza.plans.model import build_dimensions, judge_all_plays
 from cadenza.schemas import CALENDAR_DAYS, CALENDAR_START, DEFAULT_HORIZON, SOURCE_SCHEMAS, conform
-from cadenza.session import checkpoint_root, scratch_dir
+from cadenza.session import checkpoint_root, scratch_dir, tasks_for
 from cadenza.sources.raw import read_sources
 from cadenza.sources.warehouse import Warehouse
 from cadenza.streaming import feeds
@@ -212,7 +212,7 @@ def signup_cohort_retention(spark: SparkSession, source_root: str) -> DataFrame:
 def listening_sessions(spark: SparkSession, source_root: str) -> DataFrame:
     """Each listener's plays grouped into sessions, which end with a break of half an hour."""
     _, judged = _judged_once(spark, source_root)
-    return sessions.listening_sessions(judged.where("is_fact"))
+    return sessions.listening_sessions(judged.where("is_fact"), tasks=tasks_for(read_sources(spark, source_root).plays))
 
 
 def artist_monthly_listeners(spark: SparkSession, source_root: str) -> DataFrame:

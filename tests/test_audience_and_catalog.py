@@ -50,6 +50,20 @@ def test_sessions_equal_a_plain_loop(spark):
     assert canonical(found.collect()) == canonical(want)
 
 
+def planned(rows) -> list[str]:
+    """The physical plan, a line for each step from the last to the first."""
+    return rows._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+PLAYS = "user_no long, play_date date, played_at timestamp_ntz, listened_seconds int, was_skipped boolean, artist_id string"
+
+
+def test_plays_of_a_busy_listener_are_dealt_by_day(spark):
+    plays = spark.createDataFrame([], PLAYS).repartition(8, "user_no")
+    dealt = [line for line in planned(sessions.listening_sessions(plays, tasks=40)) if "Exchange hashpartitioning(user_no" in line]
+    assert any("play_date" in line and ", 40)" in line for line in dealt)
+
+
 def test_a_single_play_counts_for_its_span(spark):
     rows = spark.createDataFrame([("ART-1", 1, DAY), ("ART-1", 1, DAY), ("ART-2", 1, dt.date(2025, 12, 30))], "artist_id string, user_no long, play_date date")
     found = canonical(audience.listeners_by_day(rows).collect())
