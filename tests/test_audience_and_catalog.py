@@ -64,6 +64,12 @@ def test_plays_of_a_busy_listener_are_dealt_by_day(spark):
     assert any("play_date" in line and ", 40)" in line for line in dealt)
 
 
+def test_plays_of_a_busy_listener_are_dealt_by_artist(spark):
+    plays = spark.createDataFrame([], PLAYS).repartition(8, "user_no")
+    dealt = [line for line in planned(audience.listeners_by_day(plays, tasks=40)) if "Exchange hashpartitioning(artist_id" in line]
+    assert any("user_no" in line and ", 40)" in line for line in dealt)
+
+
 def test_a_single_play_counts_for_its_span(spark):
     rows = spark.createDataFrame([("ART-1", 1, DAY), ("ART-1", 1, DAY), ("ART-2", 1, dt.date(2025, 12, 30))], "artist_id string, user_no long, play_date date")
     found = canonical(audience.listeners_by_day(rows).collect())
