@@ -9,9 +9,11 @@ retries or recomputes the work. Each range is numbered by its own window
 task, offset by the prefix sum of the counts of the ranges below it.
 
 The number of ranges grows with the input: one per ``rows_per_bucket``
-rows, but never fewer than the session's default parallelism once there are
-more than ``min_rows_per_bucket`` rows, so mid-sized inputs are numbered by
-all cores and tiny ones by a single window partition.
+rows, but never fewer than four for each of the session's cores once there are
+more than ``min_rows_per_bucket`` rows in each, so mid-sized inputs are numbered by
+all cores and tiny ones by a single window partition. Ranges are dealt to tasks by
+hash. They are small, so that several in one task neither fill its memory nor keep
+the others waiting.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-ROWS_PER_BUCKET = 4_000_000
+ROWS_PER_BUCKET = 500_000
 MIN_ROWS_PER_BUCKET = 50_000
 MAX_BUCKETS = 65_536
 
@@ -73,7 +75,7 @@ def assign_dense_keys(
     n = df.count()
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     by_size = math.ceil(n / max(1, rows_per_bucket))
-    by_cores = min(parallelism, n // max(1, min_rows_per_bucket))
+    by_cores = min(4 * parallelism, n // max(1, min_rows_per_bucket))
     buckets = min(max_buckets, max(1, by_size, by_cores))
     bounds = _bucket_bounds(df, order_col, n, buckets) if buckets > 1 else []
     if not bounds:

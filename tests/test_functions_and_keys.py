@@ -63,6 +63,15 @@ def test_dense_keys_do_not_depend_on_partitioning(spark):
     assert a == b == c and sorted(a.values()) == list(range(1, 3001))
 
 
+def test_key_ranges_of_large_tables_fit_a_task(spark, monkeypatch):
+    from cadenza.operators import surrogate
+
+    asked = []
+    monkeypatch.setattr(surrogate, "_bucket_bounds", lambda df, order_col, rows, buckets: asked.append(rows / buckets) or [])
+    assign_dense_keys(spark.range(10**8), "id", "sk")
+    assert asked and asked[0] <= 500_000
+
+
 def test_dense_keys_of_nothing(spark):
     df = spark.createDataFrame([], "k long")
     assert assign_dense_keys(df, "k", "sk").count() == 0
