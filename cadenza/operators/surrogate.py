@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 ROWS_PER_BUCKET = 500_000
@@ -34,12 +35,16 @@ _AS_DOUBLE = "__key_as_double"
 
 
 def _bucket_bounds(df: DataFrame, order_col: str, rows: int, buckets: int) -> list[float]:
-    """Bounds between ranges, from about ``SAMPLED_PER_BUCKET`` keys for each."""
+    """Bounds between ranges, from about ``SAMPLED_PER_BUCKET`` keys for each.
+
+    One job looks for these keys in all partitions at once and brings them as Arrow
+    batches, in which each takes eight bytes.
+    """
     slots = 1 << 40
     share = min(1.0, SAMPLED_PER_BUCKET * buckets / rows)
     chosen = df.where(F.pmod(F.xxhash64(order_col), F.lit(slots)) < int(share * slots))
-    keys = sorted(r[0] for r in chosen.select(F.col(order_col).cast("double")).toLocalIterator())
-    return sorted({keys[i * len(keys) // buckets] for i in range(1, buckets)}) if keys else []
+    keys = np.sort(chosen.select(F.col(order_col).cast("double").alias("key")).toArrow().column("key").to_numpy())
+    return sorted({float(keys[i * len(keys) // buckets]) for i in range(1, buckets)}) if len(keys) else []
 
 
 def _bucketed(df: DataFrame, order_col: str, bounds: list[float]) -> DataFrame:

@@ -89,6 +89,18 @@ def test_key_ranges_stay_balanced_on_clustered_keys(spark):
     assert max(sizes) <= 2 * (22_000 / 16)
 
 
+def test_bounds_of_key_ranges_come_from_all_partitions_at_once(spark):
+    from cadenza.operators.surrogate import _bucket_bounds
+
+    context = spark.sparkContext
+    context.setJobGroup("key-bounds", "bounds of key ranges")
+    try:
+        assert len(_bucket_bounds(spark.range(0, 3000, 1, 32), "id", 3000, 4)) == 3
+        assert len(context.statusTracker().getJobIdsForGroup("key-bounds")) == 1
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_dense_keys_survive_keys_that_share_a_double(spark):
     # 64-bit keys above 2**53 collide as doubles; ranges merge but the numbering stays exact.
     df = spark.range(0, 3000).select((F.lit(2**60) + F.col("id") * 3).alias("k"))
