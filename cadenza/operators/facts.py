@@ -15,9 +15,10 @@ Scale notes:
   date with a higher-order ``filter``. The join has no range condition and
   no fan-out, a listener's array is bounded by the days in the load span,
   and the same join tells whether the listener exists at all.
-* Track and version lookups are plain equi-joins; adaptive execution
-  broadcasts a side that is small at run time and splits skewed partitions
-  (one track may carry a tenth of all plays).
+* Tables of up to ``LOOKUP_ROWS`` tracks or listeners are sent to every executor,
+  so that plays are neither shuffled nor sorted to be looked up. Larger ones are
+  joined by a shuffle, in which adaptive execution splits skewed partitions (one
+  track may carry a tenth of all plays).
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ from cadenza.schemas import DEFAULT_HORIZON
 
 PLAY_FIELDS = ["user_no", "track_no", "played_at", "listened_seconds", "was_skipped", "device_type", "ingested_at"]
 
+#: Rows of a lookup table that fit every executor's memory (about 150 bytes for a listener's versions).
+LOOKUP_ROWS = 2_000_000
+
 
 def distinct_plays(plays: DataFrame, fields: Sequence[str] = PLAY_FIELDS) -> DataFrame:
     """One row per ``play_id``: ``fields`` of its earliest-ingested copy, plus ``copies`` (rows seen)."""
@@ -48,6 +52,11 @@ def version_index(dim_user: DataFrame) -> DataFrame:
     )
 
 
+def _lookup(table: DataFrame) -> DataFrame:
+    """``table`` for a join with plays: adaptive execution alone would have shuffled the plays before it knows that the table is small."""
+    return F.broadcast(table) if table.count() <= LOOKUP_ROWS else table
+
+
 def judge_plays(
     plays: DataFrame,
     versions: DataFrame,
@@ -65,8 +74,8 @@ def judge_plays(
     covering = F.filter("versions", lambda v: (v["valid_from"] <= d) & (d < v["valid_to"]))
     resolved = (
         plays.withColumn("play_date", play_date("played_at"))
-        .join(track_keys, "track_no", "left")
-        .join(versions, "user_no", "left")
+        .join(_lookup(track_keys), "track_no", "left")
+        .join(_lookup(versions), "user_no", "left")
         .withColumn("user_sk", F.get(covering, 0)["user_sk"])
     )
     unknown_user = F.col("versions").isNull()

@@ -203,6 +203,23 @@ def test_judged_plays_have_one_row_per_play(spark, small):
     model.release()
 
 
+def test_plays_stay_where_they_are_while_they_are_looked_up(spark, small, monkeypatch):
+    model = build_model(spark, small, persist=False)
+    judge = lambda: facts.judge_plays(facts.distinct_plays(small.plays), facts.version_index(model.dim_user), model.dim_track.select("track_no", "track_sk"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent = judge().select("play_id", "user_sk", "track_sk", "is_fact")
+        assert sent._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") >= 2
+        # Tables too large to be sent give the same rows by a shuffle.
+        monkeypatch.setattr(facts, "LOOKUP_ROWS", 0)
+        shuffled = judge().select(*sent.columns)
+        assert "SortMergeJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, sent.collect())) == sorted(map(str, shuffled.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_streamed_region_changes_match_the_batch_merge(spark, small):
     from cadenza.operators import scd2
     from cadenza.streaming import region_changes as stream_changes
