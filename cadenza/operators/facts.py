@@ -9,7 +9,8 @@ that apply.
 Scale notes:
 
 * Copies are merged by an aggregate (``min_by``) that combines map-side, so
-  a play id repeated many times never lands whole in one task.
+  a play id repeated many times never lands whole in one task. It sorts all rows
+  of a task, so many plays are first dealt among as many tasks as their number asks for.
 * The version lookup joins each play to *one* row per listener holding that
   listener's versions as an array, then picks the version covering the play
   date with a higher-order ``filter``. The join has no range condition and
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame, functions as F
 from cadenza.functions.dates import date_key, play_date
 from cadenza.operators.surrogate import assign_dense_keys
 from cadenza.schemas import DEFAULT_HORIZON
+from cadenza.session import tasks_for
 
 PLAY_FIELDS = ["user_no", "track_no", "played_at", "listened_seconds", "was_skipped", "device_type", "ingested_at"]
 
@@ -41,6 +43,10 @@ LOOKUP_ROWS = 2_000_000
 def distinct_plays(plays: DataFrame, fields: Sequence[str] = PLAY_FIELDS) -> DataFrame:
     """One row per ``play_id``: ``fields`` of its earliest-ingested copy, plus ``copies`` (rows seen)."""
     first = F.min_by(F.struct(*fields), F.col("ingested_at"))
+    tasks = tasks_for(plays)
+    if tasks > plays.sparkSession.sparkContext.defaultParallelism:
+        # By arrival too, so that the copies of one play are spread out.
+        plays = plays.repartition(tasks, "play_id", "ingested_at")
     merged = plays.groupBy("play_id").agg(first.alias("_p"), F.count(F.lit(1)).alias("copies"))
     return merged.select("play_id", *[F.col(f"_p.{c}").alias(c) for c in fields], "copies")
 
@@ -52,7 +58,7 @@ def version_index(dim_user: DataFrame) -> DataFrame:
     )
 
 
-def _lookup(table: DataFrame) -> DataFrame:
+def lookup(table: DataFrame) -> DataFrame:
     """``table`` for a join with plays: adaptive execution alone would have shuffled the plays before it knows that the table is small."""
     return F.broadcast(table) if table.count() <= LOOKUP_ROWS else table
 
@@ -74,8 +80,8 @@ def judge_plays(
     covering = F.filter("versions", lambda v: (v["valid_from"] <= d) & (d < v["valid_to"]))
     resolved = (
         plays.withColumn("play_date", play_date("played_at"))
-        .join(_lookup(track_keys), "track_no", "left")
-        .join(_lookup(versions), "user_no", "left")
+        .join(lookup(track_keys), "track_no", "left")
+        .join(lookup(versions), "user_no", "left")
         .withColumn("user_sk", F.get(covering, 0)["user_sk"])
     )
     unknown_user = F.col("versions").isNull()

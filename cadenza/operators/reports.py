@@ -9,10 +9,10 @@ Plan shape, chosen for very large fact tables:
 
 1. the week's days come from the calendar, which is bounded by its length and
    broadcast, so a date-partitioned fact table is pruned to those days;
-2. facts are summed per (user version, track) before any dimension join, so
-   the joins see one row per pair instead of one per play;
-3. regions are attached, then the sums are folded per (track, region) before
-   the track and artist joins;
+2. each fact finds its region and artist in tables sent to every executor (see
+   :func:`cadenza.operators.facts.lookup`), so facts are not shuffled;
+3. tasks sum their facts by artist and region before anything is shuffled: there are
+   few such groups, while a listener seldom plays a track twice in a week;
 4. the final ranking window is preceded by Spark's per-partition group limit,
    so each region's window sees only candidates for the top ``k``.
 """
@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cadenza.functions.dates import as_col, iso_week
 from cadenza.functions.numbers import seconds_to_hours
+from cadenza.operators.facts import lookup
 
 DEFAULT_K = 10
 
@@ -71,17 +72,10 @@ def seconds_by_artist_region(
     period_cols: tuple[str, ...] = (),
 ) -> DataFrame:
     """Sum of listened seconds per (period..., artist_name, region)."""
-    by_pair = facts.groupBy(*period_cols, "user_sk", "track_sk").agg(F.sum("listened_seconds").alias("seconds"))
     users = current_versions(dim_user) if current_only else dim_user
-    by_region = (
-        by_pair.join(users.select("user_sk", "region"), "user_sk")
-        .groupBy(*period_cols, "track_sk", "region")
-        .agg(F.sum("seconds").alias("seconds"))
-    )
-    with_artist = by_region.join(dim_track.select("track_sk", "artist_sk"), "track_sk").join(
-        dim_artist.select("artist_sk", "artist_name"), "artist_sk"
-    )
-    return with_artist.groupBy(*period_cols, "artist_name", "region").agg(F.sum("seconds").alias("seconds"))
+    artists = dim_track.select("track_sk", "artist_sk").join(dim_artist.select("artist_sk", "artist_name"), "artist_sk")
+    named = facts.join(lookup(users.select("user_sk", "region")), "user_sk").join(lookup(artists.drop("artist_sk")), "track_sk")
+    return named.groupBy(*period_cols, "artist_name", "region").agg(F.sum("listened_seconds").alias("seconds"))
 
 
 def rank_top_k(sums: DataFrame, partition_cols: list[str], k: int) -> DataFrame:

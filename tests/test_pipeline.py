@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.operators import checks, facts
+from cadenza.operators import checks, facts, reports
 from cadenza.plans import incremental, queries, refresh
 from cadenza.plans.model import build_model
 from cadenza.schemas import SOURCE_SCHEMAS, columns
@@ -264,6 +264,28 @@ def test_copy_merge_combines_before_the_shuffle(spark, small):
     assert "partial_min_by" in plan and plan.index("Exchange") < plan.index("partial_min_by")
 
 
+def test_many_plays_are_dealt_before_their_copies_are_sorted(spark, small, monkeypatch):
+    expected = _rows(facts.distinct_plays(small.plays))
+    monkeypatch.setattr("cadenza.session.TASK_ROWS", 100)
+    dealt = facts.distinct_plays(small.plays)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(play_id" in plan[plan.index("partial_min_by") :]
+    assert _rows(dealt) == expected
+
+
+def test_weekly_sums_shuffle_only_groups_of_artists(spark):
+    """Plays are summed by artist and region before the first shuffle; it once moved a row for each listener and track."""
+    played = spark.createDataFrame([(1, 1, 60, 2024, 24), (1, 1, None, 2024, 24), (2, 2, 30, 2024, 24)], "user_sk int, track_sk int, listened_seconds int, year int, week int")
+    users = spark.createDataFrame([(1, "North", True), (2, "South", False)], "user_sk int, region string, is_current boolean")
+    tracks = spark.createDataFrame([(1, 5), (2, 5)], "track_sk int, artist_sk int")
+    artists = spark.createDataFrame([(5, "A")], "artist_sk int, artist_name string")
+    sums = lambda current: reports.seconds_by_artist_region(played, tracks, artists, users, current_only=current, period_cols=("year", "week"))
+    assert _rows(sums(True)) == [(2024, 24, "A", "North", 60)]
+    assert _rows(sums(False)) == [(2024, 24, "A", "North", 60), (2024, 24, "A", "South", 30)]
+    plan = sums(False)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("partial_sum") == 1 and "hashpartitioning(user_sk" not in plan
+
+
 def test_sources_keep_their_declared_types(spark):
     from cadenza.sources.raw import read_source
 
