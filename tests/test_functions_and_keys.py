@@ -72,6 +72,12 @@ def test_key_ranges_of_large_tables_fit_a_task(spark, monkeypatch):
     assert asked and asked[0] <= 500_000
 
 
+def test_each_key_range_has_a_task_of_its_own(spark):
+    keyed = assign_dense_keys(spark.range(8_000).toDF("k"), "k", "sk", rows_per_bucket=500, min_rows_per_bucket=500)
+    spans = keyed.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), (F.max("sk") - F.min("sk") + 1).alias("span")).collect()
+    assert len(spans) == 16 and all(r.rows == r.span for r in spans)
+
+
 def test_dense_keys_of_nothing(spark):
     df = spark.createDataFrame([], "k long")
     assert assign_dense_keys(df, "k", "sk").count() == 0
