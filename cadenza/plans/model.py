@@ -7,8 +7,8 @@ stores the result, and the reports read it directly.
 
 The judged plays are the expensive part (copy merging plus the track and
 version lookups) and feed the facts, the rejects and the reconciliation, so
-they are persisted once and reused. Persisted blocks that are lost with an
-executor are recomputed from the (deterministic) lineage.
+they are written once to a scratch folder and read from there; losing an
+executor does not lose them.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import calendar, dimensions, facts, scd2
 from cadenza.schemas import CALENDAR_START, DEFAULT_HORIZON
+from cadenza.session import Staged
 from cadenza.sources.raw import Sources
 
 
@@ -34,10 +35,13 @@ class Model:
     judged_plays: DataFrame
     fact_streams: DataFrame
     rejected_plays: DataFrame
+    staged: Staged | None = None
 
     def release(self) -> None:
-        for df in (self.dim_artist, self.dim_track, self.dim_user, self.judged_plays, self.fact_streams):
+        for df in (self.dim_artist, self.dim_track, self.dim_user, self.fact_streams):
             df.unpersist()
+        if self.staged:
+            self.staged.remove()
 
 
 def build_dimensions(sources: Sources, horizon: dt.date = DEFAULT_HORIZON, *, persist: bool = True):
@@ -74,8 +78,9 @@ def build_model(
     """Build every warehouse table from ``sources``; the calendar runs through ``horizon``."""
     dim_artist, dim_track, dim_user, outcomes = build_dimensions(sources, horizon, persist=persist)
     judged = judge_all_plays(sources, dim_user, dim_track, horizon)
-    if persist:
-        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
+    staged = Staged(judged, "judged-plays") if persist else None
+    if staged:
+        judged = staged.rows
     fact_streams = facts.fact_rows(judged)
     if persist:
         fact_streams = fact_streams.persist(StorageLevel.MEMORY_AND_DISK)
@@ -88,4 +93,5 @@ def build_model(
         judged_plays=judged,
         fact_streams=fact_streams,
         rejected_plays=facts.rejected_rows(judged),
+        staged=staged,
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -193,6 +194,15 @@ def test_source_scan_prunes_columns(spark, data_root):
     assert "played_at" not in plan
 
 
+def test_judged_plays_are_stored_until_the_model_is_released(spark, small):
+    model = build_model(spark, small)
+    files = [Path(f.removeprefix("file://")) for f in model.judged_plays.inputFiles()]
+    assert files and all(f.parent.name.startswith("judged-plays-") and f.exists() for f in files)
+    assert not model.judged_plays.storageLevel.useMemory
+    model.release()
+    assert not any(f.parent.exists() for f in files)
+
+
 def test_judged_plays_have_one_row_per_play(spark, small):
     model = build_model(spark, small)
     judged = facts.judge_plays(
